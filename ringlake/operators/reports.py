@@ -90,13 +90,16 @@ REPORT_SECTIONS = (
 )
 
 
-def telemetry_report(df: DataFrame, top: int = 10) -> DataFrame:
+def telemetry_report(df: DataFrame, top: int = 10, materialize: bool = True) -> DataFrame:
     """The daily report from one scan of the table.
 
-    All five results come from one grouping-sets aggregate, so the table is
-    read once and every section sees the same snapshot.  Partial aggregation
-    runs before the shuffle, so the five-fold row expansion never leaves the
-    map side.  Columns: section, position, label, metric.
+    All five results come from one grouping-sets aggregate, so every section
+    sees the same snapshot.  Partial aggregation runs before the shuffle, so
+    the five-fold row expansion never leaves the map side.  The aggregate (one
+    row per group, not per event) is checkpointed to the shared checkpoint
+    folder: without that, the optimizer pushes each section's filter below the
+    aggregate and the table would be scanned once per section.
+    Columns: section, position, label, metric.
     """
     grouped = df.groupingSets(
         [["eventType"], ["playerId"], ["zone"], ["character"], []],
@@ -107,6 +110,8 @@ def telemetry_report(df: DataFrame, top: int = 10) -> DataFrame:
         F.sum("currentScore").alias("_score"),
         F.sum("ringsCollected").alias("_rings"),
     )
+    if materialize:
+        grouped = grouped.checkpoint(eager=True)
     # grouping_id bits follow the column order eventType, playerId, zone, character.
     gid = {"eventType": 0b0111, "playerId": 0b1011, "zone": 0b1101, "character": 0b1110}
     parts = []
