@@ -160,9 +160,9 @@ def late_event_profile(parsed: DataFrame, threshold_ms: int = 3_600_000) -> Data
     )
 
 
-def player_totals(df: DataFrame) -> DataFrame:
-    """events, rings, best_score and last_log_time per player."""
-    return df.groupBy("playerId").agg(
+def player_totals(df: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """events, rings, best_score and last_log_time per player (and `by` columns)."""
+    return df.groupBy(*(by or []), "playerId").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("ringsCollected").cast("long").alias("rings"),
         F.max("currentScore").alias("best_score"),
@@ -171,9 +171,9 @@ def player_totals(df: DataFrame) -> DataFrame:
 
 
 def merge_player_totals(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert one batch's per-player totals into the running totals."""
-    b = player_totals(batch).select(*[F.col(c).alias(f"b_{c}") if c != "playerId" else F.col(c)
-                                      for c in ["playerId", "events", "rings", "best_score", "last_log_time"]])
+    """Upsert one batch of per-player totals (from `player_totals`) into the running totals."""
+    cols = ["events", "rings", "best_score", "last_log_time"]
+    b = batch.select("playerId", *[F.col(c).alias(f"b_{c}") for c in cols])
     j = current.join(b, "playerId", "full_outer")
 
     def add(a, c):
@@ -181,7 +181,7 @@ def merge_player_totals(current: DataFrame, batch: DataFrame) -> DataFrame:
 
     return j.select(
         "playerId",
-        (F.coalesce(F.col("events"), F.lit(0)) + F.coalesce(F.col("b_events"), F.lit(0))).alias("events"),
+        add("events", "b_events").cast("long").alias("events"),
         add("rings", "b_rings").cast("long").alias("rings"),
         F.greatest("best_score", "b_best_score").alias("best_score"),
         F.greatest("last_log_time", "b_last_log_time").alias("last_log_time"),

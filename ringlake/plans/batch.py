@@ -247,40 +247,41 @@ def late_event_profile(spark, data_dir, threshold_ms: int = 3_600_000):
     return P.late_event_profile(_parsed(spark, data_dir, with_log_time=True), threshold_ms)
 
 
-def incremental_player_totals(spark, data_dir):
+def incremental_player_totals(spark, data_dir, remerge_first: bool = True):
     """Per-player totals maintained by merging daily batches of the log.
 
-    Parsed records are staged once by UTC day of log_time; each day is then
-    upserted into the totals table, whose every version is a new folder, and
-    the merged day is recorded.  A day already recorded is skipped, so
-    merging a batch twice changes nothing.
+    Parsed records are aggregated once per (UTC day of log_time, player) and
+    staged by day, so each daily batch is one row per player active that day;
+    each day is then upserted into the totals table, whose every version is a
+    new folder, and the merged day is recorded in a registry table.  A day already
+    in the registry is skipped, so merging a batch twice changes nothing; by
+    default the first day is offered a second time to show it.
     """
     root = new_work_dir(spark, "player-totals")
     staged = f"{root}/batches"
     parsed = _parsed(spark, data_dir, with_log_time=True).withColumn("batch_day", times.utc_day("log_time"))
-    parsed.write.partitionBy("batch_day").parquet(staged)
-    days = sorted(r["batch_day"] for r in spark.read.parquet(staged).select("batch_day").distinct().collect())
-    merged_log = f"{root}/merged_batches"
-    schema = "playerId string, events long, rings long, best_score int, last_log_time timestamp"
-    current = spark.createDataFrame([], schema)
-    version = 0
-    for day in days + days[:1]:
-        done = set()
-        try:
-            done = {r["batch_day"] for r in spark.read.parquet(merged_log).collect()}
-        except Exception:
-            done = set()
-        if day in done:
+    P.player_totals(parsed, ["batch_day"]).write.partitionBy("batch_day").parquet(staged)
+    batches = spark.read.parquet(staged)
+    days = sorted(r["batch_day"] for r in batches.select("batch_day").distinct().collect())
+    registry = f"{root}/merged_batches"
+    registry_schema = "batch_day date"
+    spark.createDataFrame([], registry_schema).write.parquet(registry)
+    merged = {r["batch_day"] for r in spark.read.schema(registry_schema).parquet(registry).collect()}
+    current = spark.createDataFrame([], TOTALS_SCHEMA)
+    for version, day in enumerate(days + (days[:1] if remerge_first else []), start=1):
+        if day in merged:
             continue
-        batch = spark.read.parquet(staged).where(F.col("batch_day") == F.lit(day))
-        version += 1
         path = f"{root}/totals/v={version:06d}"
-        P.merge_player_totals(current, batch).write.parquet(path)
-        current = spark.read.parquet(path)
-        spark.createDataFrame([(day,)], "batch_day date").write.mode("append").parquet(merged_log)
+        P.merge_player_totals(current, batches.where(F.col("batch_day") == F.lit(day))).write.parquet(path)
+        current = spark.read.schema(TOTALS_SCHEMA).parquet(path)
+        spark.createDataFrame([(day,)], registry_schema).write.mode("append").parquet(registry)
+        merged.add(day)
     return current
 
 
+TOTALS_SCHEMA = "playerId string, events long, rings long, best_score int, last_log_time timestamp"
+
+
 # ---- ingress posts ----------------------------------------------------------------------------
 
 def validate_posts(spark, data_dir):
