@@ -209,3 +209,17 @@ def replayed_events(log: DataFrame, starts=None) -> DataFrame:
     """Replay, then the ingest's decode, parse and filter rules."""
     cols = ["partition", "offset", *EVENT_FIELDS]
     return parse_log_records(replay_from(log, starts)).select(*cols)
+
+
+def offset_gaps(log: DataFrame, slice_offsets: int = 1 << 20) -> DataFrame:
+    """Ranges of offsets missing between a partition's first and last record.
+
+    Each record is compared with the previous offset of its partition, found
+    in parallel slices of the offset range; a jump of more than one is a gap.
+    """
+    d = ordered.previous(log.select("partition", "offset"), ["partition"], ["offset"], "offset", "_prev",
+                         F.floor(F.col("offset") / F.lit(slice_offsets)))
+    gaps = d.where(F.col("offset") - F.col("_prev") > 1)
+    return gaps.select("partition", (F.col("_prev") + 1).alias("first_missing"),
+                       (F.col("offset") - 1).alias("last_missing"),
+                       (F.col("offset") - F.col("_prev") - 1).alias("missing"))

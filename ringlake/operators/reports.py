@@ -166,3 +166,26 @@ def zone_event_type_rollup(df: DataFrame) -> DataFrame:
     r = df.rollup("zone", "eventType").agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("events"))
     level = F.when(F.col("_gid") == 0, "zone_type").when(F.col("_gid") == 1, "zone").otherwise("total")
     return r.select(level.alias("level"), "zone", "eventType", "events")
+
+
+def normalised_label(c: Column) -> Column:
+    """A label folded to lower case with runs of white space (non-breaking
+    spaces included) collapsed to one space and trimmed."""
+    return F.lower(F.trim(F.regexp_replace(c, "[\\s\\u00A0]+", " ")))
+
+
+def spelling_variants(df: DataFrame, column: str) -> DataFrame:
+    """Values of `column` that normalise to the same label as another value.
+
+    One row per spelling of each label that has two or more spellings, with
+    its row count and the label's most frequent spelling (ties by spelling).
+    Spellings are few per label, so the per-label window is small.
+    """
+    per = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("events"))
+    per = per.withColumn("normalised", normalised_label(F.col(column)))
+    w = Window.partitionBy("normalised")
+    ranked = per.withColumn("_n", F.count(F.lit(1)).over(w)).withColumn(
+        "_r", F.row_number().over(w.orderBy(F.col("events").desc(), F.col(column).asc())))
+    canonical = ranked.where(F.col("_r") == 1).select("normalised", F.col(column).alias("canonical"))
+    return ranked.where(F.col("_n") >= 2).join(canonical, "normalised").select(
+        "normalised", F.col(column).alias("spelling"), "events", "canonical")

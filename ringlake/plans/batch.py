@@ -86,6 +86,11 @@ def top_players_by_best_score(spark, data_dir):
     return R.top_players_by_best_score(_events(spark, data_dir))
 
 
+def zone_spelling_variants(spark, data_dir):
+    """Zone spellings that differ only in case or white space from another zone."""
+    return R.spelling_variants(_events(spark, data_dir), "zone")
+
+
 def encode_events_json(spark, data_dir):
     """Each event row as compact one-line JSON without null fields."""
     return encode_event(_events(spark, data_dir))
@@ -189,6 +194,11 @@ def log_partition_stats(spark, data_dir):
     return L.log_partition_stats(_log(spark, data_dir))
 
 
+def log_offset_gaps(spark, data_dir):
+    """Ranges of missing offsets in each log partition."""
+    return L.offset_gaps(_log(spark, data_dir))
+
+
 def log_arrival_rate(spark, data_dir):
     """Records and bytes appended to the log per second."""
     return L.log_arrival_rate(_log(spark, data_dir))

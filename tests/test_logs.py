@@ -116,3 +116,11 @@ def test_hot_players_threshold(spark, data):
     assert got.keys() == want.keys()
     for k in got:
         assert got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-12
+
+
+def test_offset_gaps(spark):
+    offsets = {0: [0, 1, 2, 5, 6, 10], 1: [3, 4], 2: [7, 9]}
+    rows = [(None, b"x", p, o, None) for p, os_ in offsets.items() for o in os_]
+    log = spark.createDataFrame(rows, "key binary, value binary, partition int, offset long, log_time timestamp")
+    got = {tuple(r) for r in L.offset_gaps(log, slice_offsets=4).collect()}
+    assert got == {(0, 3, 4, 2), (0, 7, 9, 3), (2, 8, 8, 1)}
