@@ -11,6 +11,17 @@ from ringlake.contract import EVENT_FIELDS, EVENT_SCHEMA, INGEST_REQUIRED
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def evaluate_once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
+    """Select `keep` plus each named expression, evaluated once per row.
+
+    The optimizer inlines a projected expression into every later filter that
+    uses it, so a JSON parse referenced by a filter would run again for each
+    reference.  Producing the values through a generator keeps later filters
+    above it: each row's expressions are computed exactly once.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))
+
+
 def decode_value(value: Column | str = "value") -> Column:
     """Log value bytes as UTF-8 text."""
     c = F.col(value) if isinstance(value, str) else value
@@ -51,7 +62,7 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
 def parse_records(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode, parse, flatten and filter log records (the table ingest's rules)."""
     keep = keep if keep is not None else ["partition", "offset"]
-    parsed = log.select(*keep, parse_event(decode_value("value")).alias("event"))
+    parsed = evaluate_once(log, keep, event=parse_event(decode_value("value")))
     return drop_incomplete(flatten_event(parsed, "event", keep))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ringlake.contract import EVENT_FIELDS, LOG_PARTITIONS
 from ringlake.functions import json_rules as J
 from ringlake.functions import times
-from ringlake.functions.codec import decode_value, parse_event, parse_records
+from ringlake.functions.codec import decode_value, evaluate_once, parse_event, parse_records
 from ringlake.operators import ordered
 
 # Width in seconds of the time slices that split one key's ordered rows
@@ -39,13 +39,13 @@ def quarantine_bad_records(log: DataFrame) -> DataFrame:
     records.
     """
     text = decode_value("value")
-    d = log.select("partition", "offset", text.alias("value"), parse_event(text).alias("e"))
+    d = evaluate_once(log, ["partition", "offset"], value=text, e=parse_event(text))
+    bad = d.where(F.col("e.playerId").isNull() | F.col("e.eventType").isNull())
     reason = (
         F.when(~J.is_json_object(F.col("value")), F.lit("not_object"))
         .when(F.col("e.playerId").isNull(), F.lit("missing_player"))
         .otherwise(F.lit("missing_event_type"))
     )
-    bad = d.where(F.col("e.playerId").isNull() | F.col("e.eventType").isNull())
     return bad.select("partition", "offset", reason.alias("reason"), "value")
 
 

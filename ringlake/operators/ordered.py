@@ -33,8 +33,18 @@ def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(o) for o in order])
 
 
+# Chunk of rows whose slicing column is null; nulls sort first, and so does this.
+NULL_CHUNK = -(2 ** 63)
+
+
 def _with_chunk(df: DataFrame, chunk: Column) -> DataFrame:
-    return df.withColumn(CHUNK, chunk)
+    """Add the chunk column, never null.
+
+    A non-null chunk keeps the optimizer from inferring a null filter for the
+    join on (key, chunk) in only one of the two branches that read the same
+    rows, so both branches share one shuffle of the input.
+    """
+    return df.withColumn(CHUNK, F.coalesce(chunk.cast("long"), F.lit(NULL_CHUNK)))
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,
