@@ -44,7 +44,9 @@ def is_json_object(text: Column | str, variant: Column | None = None) -> Column:
 def closes_at_end(text: Column | str) -> Column:
     """True when the first JSON object of `text` is followed only by white space.
 
-    Valid only for text that starts with a JSON object.
+    Valid only for text that starts with a JSON object.  A flat object (no
+    brackets but its own two braces) needs only the end check; otherwise the
+    bracket depth inside the outer braces must never drop below zero.
     """
     blanked = F.regexp_replace(to_col(text), STRING_LITERAL, '""')
     ends_with_brace = F.regexp_like(blanked, F.lit(f"\\}}{JSON_SPACE}*$"))
@@ -57,7 +59,7 @@ def closes_at_end(text: Column | str) -> Column:
         .when(ch.isin("}", "]"), acc - 1)
         .otherwise(acc),
     ) >= 0
-    return ends_with_brace & depth_never_negative
+    return ends_with_brace & F.when(brackets == F.lit("{}"), F.lit(True)).otherwise(depth_never_negative)
 
 
 def is_exactly_one_object(text: Column | str, variant: Column | None = None) -> Column:

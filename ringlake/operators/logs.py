@@ -134,8 +134,8 @@ def _misra_gries(counters: int):
             if len(counts) > counters:
                 cut = sorted(counts.values(), reverse=True)[counters]
                 counts = {p: c - cut for p, c in counts.items() if c > cut}
-        yield pd.DataFrame({"playerId": list(counts.keys()), "count": list(counts.values())},
-                           columns=["playerId", "count"]).astype({"count": "int64"})
+        yield pd.DataFrame({"playerId": pd.Series(list(counts.keys()), dtype=object),
+                            "count": pd.Series(list(counts.values()), dtype="int64")})
     return summarise
 
 
