@@ -12,7 +12,9 @@ levels:
    over those rows is small (a key has at most one row per chunk);
 3. a join on (key, chunk) adds the carried part back.
 
-The results are exact: they equal a single window over the key.
+The results are exact: they equal a single window over the key.  `order`
+must be a total order within a key (add a unique tie-breaker such as the log
+offset); with ties, two scans over the same rows could order them differently.
 """
 
 from __future__ import annotations

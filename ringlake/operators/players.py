@@ -76,13 +76,16 @@ def player_window_totals(df: DataFrame, duration: str = "1 day") -> DataFrame:
                     "events", "rings")
 
 
-def player_sessions(df: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 3600) -> DataFrame:
+def player_sessions(df: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Sessions of each player: a gap longer than `gap_seconds` starts a new one.
 
     A gap of exactly the limit stays in the session; event types do not delimit
-    sessions.
+    sessions.  Rows are first combined per (player, event time), which shrinks
+    the data before the shuffle and makes each player's times strictly
+    increasing, so repeated rows cannot be split between sessions.
     """
-    d = valid_times(df).select("playerId", "event_time", "ringsCollected")
+    d = valid_times(df).groupBy("playerId", "event_time").agg(
+        F.count(F.lit(1)).alias("_events"), F.sum("ringsCollected").alias("_rings"))
     chunk = times.bucket("event_time", chunk_seconds)
     d = ordered.previous(d, ["playerId"], ["event_time"], "event_time", "_prev", chunk)
     starts = F.col("_prev").isNull() | (
@@ -90,8 +93,8 @@ def player_sessions(df: DataFrame, gap_seconds: int = 1800, chunk_seconds: int =
     d = d.withColumn("_start", F.when(starts, F.col("event_time")))
     d = ordered.carry_forward(d, ["playerId"], ["event_time"], "_start", "session_start", chunk)
     return d.groupBy("playerId", "session_start").agg(
-        F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("events"),
-        F.sum("ringsCollected").cast("long").alias("rings"))
+        F.max("event_time").alias("session_end"), F.sum("_events").cast("long").alias("events"),
+        F.sum("_rings").cast("long").alias("rings"))
 
 
 def player_summary(df: DataFrame) -> DataFrame:

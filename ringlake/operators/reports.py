@@ -98,7 +98,8 @@ def telemetry_report(df: DataFrame, top: int = 10, materialize: bool = True) ->
     the five-fold row expansion never leaves the map side.  The aggregate (one
     row per group, not per event) is checkpointed to the shared checkpoint
     folder: without that, the optimizer pushes each section's filter below the
-    aggregate and the table would be scanned once per section.
+    aggregate and the table would be scanned once per section (which is what
+    happens when the session has no checkpoint folder).
     Columns: section, position, label, metric.
     """
     grouped = df.groupingSets(
@@ -110,7 +111,7 @@ def telemetry_report(df: DataFrame, top: int = 10, materialize: bool = True) ->
         F.sum("currentScore").alias("_score"),
         F.sum("ringsCollected").alias("_rings"),
     )
-    if materialize:
+    if materialize and df.sparkSession.sparkContext.getCheckpointDir():
         grouped = grouped.checkpoint(eager=True)
     # grouping_id bits follow the column order eventType, playerId, zone, character.
     gid = {"eventType": 0b0111, "playerId": 0b1011, "zone": 0b1101, "character": 0b1110}

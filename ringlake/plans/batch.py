@@ -323,7 +323,9 @@ def extra_field_inventory(spark, data_dir):
     members = objects.lateralJoin(spark.tvf.variant_explode(F.col("_v").outer()))
     declared = F.array(*[F.lit(n) for n in EVENT_FIELDS])
     extra = members.where(~F.array_contains(declared, F.col("key")))
-    sized = extra.select("post_id", "verdict", F.col("key").alias("field"),
+    # The parsed object holds one member per key (the last value of a repeated
+    # key), so each body counts once per field without a further grouping.
+    sized = extra.select("verdict", F.col("key").alias("field"),
                          F.octet_length(archive_line_udf(F.to_json(F.col("value")))).alias("_bytes"))
     return sized.groupBy("field").agg(
         F.count(F.lit(1)).alias("posts"),

@@ -133,3 +133,18 @@ def test_event_time_rules(spark):
     df = spark.createDataFrame([(t,) for t in texts], "timestamp string")
     got = [r.event_time for r in P.with_event_time(df).collect()]
     assert got == [_instant(t) for t in texts]
+
+
+def test_sessions_with_repeated_rows_and_fine_slices(spark):
+    # Made-up events: repeated rows at the same instant, gaps below, at and above 30 minutes.
+    base = dt.datetime(2026, 3, 2, 0, 0, 0)
+    minutes = [0, 0, 10, 40, 40, 70, 100.5, 100.5, 200]
+    rows = [("p", (base + dt.timedelta(minutes=m)).strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z", 1) for m in minutes]
+    rows += [("q", "2026-03-02T00:00:00Z", None), ("q", "2026-03-02T00:30:00Z", None), ("q", "soon", 5)]
+    df = spark.createDataFrame(rows, "playerId string, timestamp string, ringsCollected int")
+    for width in (1, 60, 3600):
+        got = {(r.playerId, r.session_start, r.session_end, r.events, r.rings)
+               for r in P.player_sessions(df, chunk_seconds=width).collect()}
+        t = lambda m: base + dt.timedelta(minutes=m)
+        assert got == {("p", t(0), t(70), 6, 6), ("p", t(100.5), t(100.5), 2, 2), ("p", t(200), t(200), 1, 1),
+                       ("q", t(0), t(30), 2, None)}
