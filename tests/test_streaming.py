@@ -143,3 +143,20 @@ def test_watermarked_windows_are_a_subset_of_batch_windows(spark, sf001):
     from ringlake.operators.players import player_window_totals
     want = _rows(player_window_totals(parsed))
     assert got and not (got - want)
+
+
+def test_periodic_drain_runs_until_stopped(spark, sf001):
+    use_ingress_json_rules(spark)
+    posts = spark.read.parquet(f"{sf001}/ingress_posts.parquet")
+    root = _fresh()
+    posts.write.parquet(f"{root}/landing")
+    q = DR.drain_periodically(spark, f"{root}/landing", f"{root}/archive", f"{root}/stats", f"{root}/ck",
+                              every="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    accepted = validate_events(posts).where("verdict = 'accepted'").count()
+    assert DR.archive_totals(spark, f"{root}/archive").first().archived_lines == accepted
+    stats = spark.read.parquet(f"{root}/stats").where("events > 0").collect()
+    assert sum(r.events for r in stats) == accepted
