@@ -24,7 +24,7 @@ from ringlake.operators import players as P
 from ringlake.operators import reports as R
 from ringlake.operators.validate import validate_events
 from ringlake.session import new_work_dir, use_ingress_json_rules
-from ringlake.sources.tables import read_table
+from ringlake.sources.tables import compact_table, read_table, table_path
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +99,7 @@ def encode_events_json(spark, data_dir):
 def compact_event_table(spark, data_dir, n_files: int = 4):
     """Rewrite the event table into at most n files in a new folder; rows unchanged."""
     out = new_work_dir(spark, "compacted") + "/game_events"
-    _events(spark, data_dir).repartition(n_files).write.parquet(out)
-    return spark.read.parquet(out).select(*EVENT_FIELDS)
+    return compact_table(spark, table_path(data_dir, "game_events"), out, n_files).select(*EVENT_FIELDS)
 
 
 # ---- player analytics over the event table ---------------------------------------------------

@@ -16,6 +16,7 @@ from ringlake.operators import archive as A
 from ringlake.operators import reports as R
 from ringlake.operators.validate import ACCEPTED, validate_events
 from ringlake.session import new_work_dir, use_ingress_json_rules
+from ringlake.sources.archive import append_archive
 from ringlake.sources.log import keyed_records, publish_log
 from ringlake.sources.tables import read_table
 from ringlake.streaming.ingest import ingest_stream, run_to_end
@@ -90,6 +91,5 @@ def drain_posts_to_archive(spark, data_dir):
     staged = f"{root}/drains"
     A.drain_lines(posts).write.parquet(staged)
     lines = spark.read.parquet(staged)
-    if not lines.isEmpty():
-        lines.select("line").write.mode("append").text(f"{root}/archive")
+    append_archive(lines, f"{root}/archive")
     return A.drain_sizes(lines, "drain_start")

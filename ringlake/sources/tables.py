@@ -49,3 +49,14 @@ def stream_path(path: str) -> str:
     if os.path.isfile(local):
         return f"{path[:-1]}[{path[-1]}]"
     return path
+
+
+def compact_table(spark: SparkSession, src: str, dst: str, n_files: int, fmt: str = "parquet") -> DataFrame:
+    """Rewrite a table into at most `n_files` files in a new location.
+
+    The rows are shuffled evenly into n_files tasks, each writing one file;
+    the source is only read, so its readers are not disturbed.  Pick n_files
+    from the table size and the target file size.
+    """
+    spark.read.format(fmt).load(src).repartition(n_files).write.format(fmt).mode("errorifexists").save(dst)
+    return spark.read.format(fmt).load(dst)

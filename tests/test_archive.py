@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from ringlake.operators import archive as A
@@ -67,3 +68,23 @@ def test_kilobytes_round_half_up(spark):
     df = spark.createDataFrame([(172905,), (51,), (52,), (1126,)], "b long")
     got = [r.kb for r in df.select(A.kilobytes(df.b).alias("kb")).collect()]
     assert got == [168.9, 0.0, 0.1, 1.1]
+
+
+def test_append_and_read_archive(spark):
+    import tempfile
+    from ringlake.sources.archive import append_archive, read_archive
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/archive"
+    empty = spark.createDataFrame([], "line string")
+    assert append_archive(empty, root) is False
+    # Made-up lines for the test.
+    lines = spark.createDataFrame([('{"a":"é"}',), ('{"b":1}',)], "line string")
+    assert append_archive(lines, root) and append_archive(lines, root)
+    back = sorted(r.line for r in read_archive(spark, root).collect())
+    assert back == sorted(['{"a":"é"}', '{"b":1}'] * 2)
+
+
+def test_iso_timestamp(spark):
+    from ringlake.functions.codec import iso_timestamp
+    df = spark.createDataFrame([("2024-01-01T00:00:07.179Z",), ("2026-03-02T23:59:59.001+02:00",)], "t string")
+    got = [r.s for r in df.select(iso_timestamp(F.to_timestamp("t")).alias("s")).collect()]
+    assert got == ["2024-01-01T00:00:07.179Z", "2026-03-02T21:59:59.001Z"]
