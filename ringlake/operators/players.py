@@ -97,6 +97,18 @@ def player_sessions(df: DataFrame, gap_seconds: int = 1800, chunk_seconds: int =
         F.sum("_rings").cast("long").alias("rings"))
 
 
+def session_length_distribution(sessions: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per UTC day of session start: sessions, and estimated median and 90th
+    percentile of session length (seconds) and of events per session."""
+    d = sessions.withColumn("_len", F.unix_seconds("session_end") - F.unix_seconds("session_start"))
+    g = d.groupBy(times.utc_day("session_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.percentile_approx("_len", [0.5, 0.9], accuracy).alias("_l"),
+        F.percentile_approx("events", [0.5, 0.9], accuracy).alias("_e"))
+    return g.select("day", "sessions", F.col("_l")[0].alias("p50_seconds"), F.col("_l")[1].alias("p90_seconds"),
+                    F.col("_e")[0].alias("p50_events"), F.col("_e")[1].alias("p90_events"))
+
+
 def player_summary(df: DataFrame) -> DataFrame:
     d = with_event_time(df)
     return d.groupBy("playerId").agg(

@@ -114,6 +114,11 @@ def player_sessions(spark, data_dir):
     return P.player_sessions(_events(spark, data_dir))
 
 
+def session_length_distribution(spark, data_dir):
+    """Per day: number of sessions and quantiles of their length and size."""
+    return P.session_length_distribution(P.player_sessions(_events(spark, data_dir)))
+
+
 def player_summary(spark, data_dir):
     """One profile row per player."""
     return P.player_summary(_events(spark, data_dir))

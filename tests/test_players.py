@@ -148,3 +148,12 @@ def test_sessions_with_repeated_rows_and_fine_slices(spark):
         t = lambda m: base + dt.timedelta(minutes=m)
         assert got == {("p", t(0), t(70), 6, 6), ("p", t(100.5), t(100.5), 2, 2), ("p", t(200), t(200), 1, 1),
                        ("q", t(0), t(30), 2, None)}
+
+
+def test_session_length_distribution(spark, sf001):
+    from ringlake.plans import batch as B
+    sessions = B.player_sessions(spark, sf001)
+    dist = {r.day: r for r in B.session_length_distribution(spark, sf001).collect()}
+    per_day = Counter(r.session_start.date() for r in sessions.collect())
+    assert {d: r.sessions for d, r in dist.items()} == dict(per_day)
+    assert all(r.p50_seconds <= r.p90_seconds and r.p50_events <= r.p90_events for r in dist.values())
