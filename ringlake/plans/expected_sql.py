@@ -1,4 +1,4 @@
-"""DuckDB SQL that states what some queries return, used as their reference.
+"""DuckDB SQL that states what some queries return, used to check them.
 
 Each `sql/<query>.sql` file reads views named after the tables (game_events,
 event_log, ingress_posts, archive_lines, deliveries).  `{valid_events}` stands
@@ -17,7 +17,7 @@ def _read(name: str) -> str:
 
 
 def sql_for(name: str) -> str:
-    """The reference SQL of one query, with shared fragments filled in."""
+    """The SQL of one query, with shared fragments filled in."""
     text = _read(name)
     if "{valid_events}" in text:
         fragment = "\n".join(line for line in _read("_valid_events").splitlines() if not line.startswith("--"))

@@ -1,4 +1,4 @@
-"""Helpers that compare Spark results with references as multisets of rows."""
+"""Helpers that compare Spark results with expected rows as multisets of rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Per-player analytics over the log against plain-Python references."""
+"""Per-player analytics over the log against plain-Python statements of the rules."""
 
 import datetime as dt
 from collections import Counter, defaultdict
