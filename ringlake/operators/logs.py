@@ -100,23 +100,15 @@ def log_arrival_rate(log: DataFrame) -> DataFrame:
     )
 
 
-def _with_total(df: DataFrame, total: DataFrame, name: str) -> DataFrame:
-    """Attach a one-row aggregate to every row through a broadcast join.
+def hot_players(log: DataFrame, threshold: float = 0.01) -> DataFrame:
+    """Keys holding at least `threshold` of all records (null keys count in the total).
 
-    The right side is a global aggregate, so it has exactly one row.
+    The total is a scalar subquery, computed once and compared on every group.
     """
-    return df.withColumn("_one", F.lit(1)).join(
-        F.broadcast(total.withColumn("_one", F.lit(1))), "_one").drop("_one")
-
-
-def hot_players(log: DataFrame, threshold: float = 0.01) -> DataFrame:
-    """Keys holding at least `threshold` of all records (null keys count in the total)."""
-    total = log.agg(F.count(F.lit(1)).alias("_all"))
+    total = log.agg(F.count(F.lit(1))).scalar()
     per_key = log.where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("records"))
-    d = _with_total(per_key, total, "_all")
-    return d.where(F.col("records") >= F.lit(threshold) * F.col("_all")).select(
-        F.col("key").cast("string").alias("player"), "records",
-        (F.col("records") / F.col("_all")).alias("share"))
+    return per_key.where(F.col("records") >= F.lit(threshold) * total).select(
+        F.col("key").cast("string").alias("player"), "records", (F.col("records") / total).alias("share"))
 
 
 def _misra_gries(counters: int):
@@ -149,10 +141,9 @@ def approx_frequent_players(parsed: DataFrame, support: float = 0.01, counters:
     """
     summary = parsed.select("playerId").mapInPandas(_misra_gries(counters), "playerId string, count long")
     merged = summary.groupBy("playerId").agg(F.sum("count").alias("records_estimate"))
-    total = parsed.agg(F.count(F.lit(1)).alias("_n"))
+    total = parsed.agg(F.count(F.lit(1))).scalar()
     cut = support - 1.0 / (counters + 1)
-    d = _with_total(merged, total, "_n")
-    return d.where(F.col("records_estimate") >= F.lit(cut) * F.col("_n")).select("playerId", "records_estimate")
+    return merged.where(F.col("records_estimate") >= F.lit(cut) * total).select("playerId", "records_estimate")
 
 
 def partition_by_key(log: DataFrame, n: int = LOG_PARTITIONS, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:

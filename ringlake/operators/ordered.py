@@ -80,9 +80,9 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     d = _with_chunk(df, chunk)
     w_in = Window.partitionBy(*keys, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_in", F.last(value, ignorenulls=True).over(w_in))
-    chunks = d.groupBy(*keys, CHUNK).agg(
-        F.max_by(value, F.when(F.col(value).isNotNull(), _order_struct(order))).alias("_chunk_last")
-    )
+    # The carried value at a chunk's last row is the chunk's last non-null value.
+    # Taking it from the window output lets both branches share one shuffle.
+    chunks = d.groupBy(*keys, CHUNK).agg(F.max_by("_in", _order_struct(order)).alias("_chunk_last"))
     w_ck = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select(*keys, CHUNK, F.last("_chunk_last", ignorenulls=True).over(w_ck).alias("_carried"))
     return (
@@ -101,7 +101,11 @@ def previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: st
     d = _with_chunk(df, chunk)
     w_in = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     d = d.withColumn("_in", F.lag(value).over(w_in))
-    chunks = d.groupBy(*keys, CHUNK).agg(F.max_by(value, _order_struct(order)).alias("_chunk_last"))
+    # Reading the chunk's last value together with the window column keeps the
+    # window in this branch, so both branches share one shuffle of the rows.
+    chunks = d.groupBy(*keys, CHUNK).agg(
+        F.max_by(F.struct(F.col(value).alias("v"), F.col("_in").alias("p")), _order_struct(order))["v"]
+        .alias("_chunk_last"))
     w_ck = Window.partitionBy(*keys).orderBy(CHUNK)
     chunks = chunks.select(*keys, CHUNK, F.lag("_chunk_last").over(w_ck).alias("_carried"))
     return (

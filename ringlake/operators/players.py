@@ -7,7 +7,7 @@ sends a large share of all events is still processed by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringlake.functions import times
@@ -153,14 +153,18 @@ def approx_daily_active_players(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def retention_cohorts(df: DataFrame) -> DataFrame:
-    """Of the players first seen on a day, how many are active N days later."""
+    """Of the players first seen on a day, how many are active N days later.
+
+    One pass: player-days are de-duplicated, each player's first day comes
+    from a window over those few rows per player, and the cohort size is the
+    day-0 count (every player is active on their first day).
+    """
     active = valid_times(df).select("playerId", times.utc_day("event_time").alias("day")).distinct()
-    first = active.groupBy("playerId").agg(F.min("day").alias("cohort_day"))
-    sizes = first.groupBy("cohort_day").agg(F.count(F.lit(1)).alias("cohort_size"))
-    d = active.join(first, "playerId").withColumn("day_offset", F.datediff("day", "cohort_day"))
-    counts = d.groupBy("cohort_day", "day_offset").agg(F.count(F.lit(1)).alias("players"))
-    return counts.join(sizes, "cohort_day").select("cohort_day", F.col("day_offset").cast("int"), "players",
-                                                    "cohort_size")
+    d = active.withColumn("cohort_day", F.min("day").over(Window.partitionBy("playerId")))
+    counts = d.groupBy("cohort_day", F.datediff("day", "cohort_day").cast("int").alias("day_offset")).agg(
+        F.count(F.lit(1)).alias("players"))
+    size = F.max(F.when(F.col("day_offset") == 0, F.col("players"))).over(Window.partitionBy("cohort_day"))
+    return counts.select("cohort_day", "day_offset", "players", size.alias("cohort_size"))
 
 
 def late_event_profile(parsed: DataFrame, threshold_ms: int = 3_600_000) -> DataFrame:
