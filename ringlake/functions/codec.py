@@ -72,10 +72,21 @@ def encode_event(df: DataFrame) -> DataFrame:
 
 
 def iso_timestamp(ts: Column | str) -> Column:
-    """Format an instant as UTC ISO-8601 text with milliseconds and a Z."""
+    """Format an instant as UTC ISO-8601 text with milliseconds and a Z.
+
+    Built from epoch arithmetic, so the text is UTC whatever the session
+    time zone is.
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
-    seconds = F.floor(F.unix_micros(c) / 1_000_000)
-    millis = F.floor(F.unix_micros(c) / 1000) - seconds * 1000
+    millis = F.floor(F.unix_micros(c) / 1000)
+    day = F.floor(millis / 86_400_000)
+    of_day = millis - day * 86_400_000
+
+    def two(x):
+        return F.lpad(x.cast("string"), 2, "0")
+
     return F.concat(
-        F.from_unixtime(seconds, "yyyy-MM-dd'T'HH:mm:ss"), F.lit("."), F.lpad(millis.cast("string"), 3, "0"), F.lit("Z")
+        F.date_from_unix_date(day.cast("int")).cast("string"), F.lit("T"),
+        two(F.floor(of_day / 3_600_000)), F.lit(":"), two(F.floor(of_day / 60_000) % 60), F.lit(":"),
+        two(F.floor(of_day / 1000) % 60), F.lit("."), F.lpad((of_day % 1000).cast("string"), 3, "0"), F.lit("Z"),
     )

@@ -88,3 +88,15 @@ def test_iso_timestamp(spark):
     df = spark.createDataFrame([("2024-01-01T00:00:07.179Z",), ("2026-03-02T23:59:59.001+02:00",)], "t string")
     got = [r.s for r in df.select(iso_timestamp(F.to_timestamp("t")).alias("s")).collect()]
     assert got == ["2024-01-01T00:00:07.179Z", "2026-03-02T21:59:59.001Z"]
+
+
+def test_iso_timestamp_ignores_session_time_zone(spark):
+    from ringlake.functions.codec import iso_timestamp
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("1969-12-31T23:59:59.999Z",), ("2026-03-02T05:00:00.5Z",)], "t string")
+        got = [r.s for r in df.select(iso_timestamp(F.to_timestamp("t")).alias("s")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == ["1969-12-31T23:59:59.999Z", "2026-03-02T05:00:00.500Z"]
