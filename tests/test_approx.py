@@ -1,6 +1,5 @@
 """Approximate and sampling queries within their stated error, plus round trips."""
 
-import glob
 import math
 from collections import Counter, defaultdict
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 import brute
 from ringlake.operators import archive as A
 from ringlake.plans import batch
-from ringlake.session import use_ingress_json_rules
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

@@ -4,7 +4,6 @@ import json
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 import brute
 from ringlake.functions.js_json import archive_line, js_number, stringify

@@ -4,7 +4,6 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 import brute
 from ringlake.operators import logs as L

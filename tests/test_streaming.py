@@ -3,10 +3,8 @@
 import tempfile
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
-from ringlake.functions.codec import parse_records
 from ringlake.operators import logs as L
 from ringlake.operators import reports as R
 from ringlake.operators.validate import validate_events
