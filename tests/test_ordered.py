@@ -62,3 +62,18 @@ def test_one_chunk_per_row_and_one_chunk_for_all(df, rows):
     for chunk in (F.col("t"), F.lit(0)):
         got = {r.i: r.run for r in ordered.running_sum(df, ["k"], ["t", "i"], F.col("v"), "run", chunk).collect()}
         assert got == exp
+
+
+def test_hot_key_is_spread_over_many_tasks(spark):
+    # Made-up rows: one key holds 90% of the rows, spread over 100 time slices.
+    rows = [("hot" if i % 10 else f"k{i % 7}", i, i, 1, None) for i in range(20000)]
+    df = spark.createDataFrame(rows, "k string, t long, i long, v int, z string")
+    out = ordered.running_sum(df, ["k"], ["t", "i"], F.col("v"), "run", F.floor(F.col("t") / 200))
+    # Without coalescing, so the layout of the (key, slice) shuffle is visible at this size.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = out.where("k = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert parts >= 3
+    assert out.where("k = 'hot'").agg(F.max("run")).first()[0] == 18000
