@@ -113,3 +113,40 @@ def previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: st
         .withColumn(out, F.coalesce(F.col("_in"), F.col("_carried")))
         .drop("_in", "_carried", CHUNK)
     )
+
+
+def gap_segments(df: DataFrame, keys: Sequence[str], time: str, gap_micros: int, out: str,
+                 chunk: Column) -> DataFrame:
+    """Add `out` = start time of the row's segment: a key's rows in `time` order,
+    split wherever the gap from the previous row exceeds `gap_micros`.
+
+    `time` must be non-null and strictly increasing within a key (combine rows
+    with equal times first).  One two-level scan: inside a chunk, rows after
+    the first see their own gaps; the chunk's first row is judged against the
+    previous chunk's last time, and earlier chunks supply the segment start of
+    rows before the chunk's first break.
+    """
+    d = _with_chunk(df, chunk)
+    w_in = Window.partitionBy(*keys, CHUNK).orderBy(time)
+    t_us = F.unix_micros(time)
+    prev_us = F.lag(t_us).over(w_in)
+    d = d.withColumn("_break", F.when(prev_us.isNotNull() & (t_us - prev_us > F.lit(gap_micros)), F.col(time)))
+    d = d.withColumn("_in", F.last("_break", ignorenulls=True).over(
+        w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    chunks = d.groupBy(*keys, CHUNK).agg(
+        F.min(time).alias("_first"), F.max(time).alias("_last"),
+        F.max_by("_in", F.col(time)).alias("_inner"))
+    w_ck = Window.partitionBy(*keys).orderBy(CHUNK)
+    prev_last = F.lag("_last").over(w_ck)
+    chunks = chunks.withColumn("_first_starts", prev_last.isNull() | (
+        F.unix_micros("_first") - F.unix_micros(prev_last) > F.lit(gap_micros)))
+    chunks = chunks.withColumn("_chunk_start", F.coalesce(
+        F.col("_inner"), F.when(F.col("_first_starts"), F.col("_first"))))
+    chunks = chunks.select(*keys, CHUNK, "_first", "_first_starts", F.last("_chunk_start", ignorenulls=True).over(
+        w_ck.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"))
+    return (
+        d.join(chunks, [*keys, CHUNK])
+        .withColumn(out, F.coalesce(F.col("_in"), F.when(F.col("_first_starts"), F.col("_first")),
+                                    F.col("_carried")))
+        .drop("_break", "_in", "_first", "_first_starts", "_carried", CHUNK)
+    )

@@ -86,12 +86,8 @@ def player_sessions(df: DataFrame, gap_seconds: int = 1800, chunk_seconds: int =
     """
     d = valid_times(df).groupBy("playerId", "event_time").agg(
         F.count(F.lit(1)).alias("_events"), F.sum("ringsCollected").alias("_rings"))
-    chunk = times.bucket("event_time", chunk_seconds)
-    d = ordered.previous(d, ["playerId"], ["event_time"], "event_time", "_prev", chunk)
-    starts = F.col("_prev").isNull() | (
-        F.unix_micros("event_time") - F.unix_micros("_prev") > F.lit(gap_seconds * 1_000_000))
-    d = d.withColumn("_start", F.when(starts, F.col("event_time")))
-    d = ordered.carry_forward(d, ["playerId"], ["event_time"], "_start", "session_start", chunk)
+    d = ordered.gap_segments(d, ["playerId"], "event_time", gap_seconds * 1_000_000, "session_start",
+                             times.bucket("event_time", chunk_seconds))
     return d.groupBy("playerId", "session_start").agg(
         F.max("event_time").alias("session_end"), F.sum("_events").cast("long").alias("events"),
         F.sum("_rings").cast("long").alias("rings"))

@@ -77,3 +77,26 @@ def test_hot_key_is_spread_over_many_tasks(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert parts >= 3
     assert out.where("k = 'hot'").agg(F.max("run")).first()[0] == 18000
+
+
+def test_gap_segments_match_a_plain_scan(spark):
+    import datetime as dt
+    rnd = random.Random(11)
+    base = dt.datetime(2026, 3, 2)
+    rows = set()
+    while len(rows) < 2500:
+        key = "hot" if rnd.random() < 0.5 else f"k{rnd.randrange(15)}"
+        rows.add((key, base + dt.timedelta(seconds=rnd.randrange(0, 6 * 3600))))
+    rows = sorted(rows)
+    df = spark.createDataFrame(rows, "k string, t timestamp")
+    gap = 300 * 1_000_000
+    want, start, prev = {}, {}, {}
+    for k, t in rows:
+        if k not in prev or (t - prev[k]).total_seconds() * 1_000_000 > gap:
+            start[k] = t
+        prev[k] = t
+        want[(k, t)] = start[k]
+    for width in (1, 120, 7200):
+        got = {(r.k, r.t): r.s for r in ordered.gap_segments(
+            df, ["k"], "t", gap, "s", F.floor(F.unix_seconds("t") / width)).collect()}
+        assert got == want
