@@ -49,7 +49,7 @@ def closes_at_end(text: Column | str) -> Column:
     bracket depth inside the outer braces must never drop below zero.
     """
     blanked = F.regexp_replace(to_col(text), STRING_LITERAL, '""')
-    ends_with_brace = F.regexp_like(blanked, F.lit(f"\\}}{JSON_SPACE}*$"))
+    ends_with_brace = F.regexp_like(blanked, F.lit(f"\\}}{JSON_SPACE}*\\z"))
     brackets = F.regexp_replace(blanked, r"[^\[\]{}]", "")
     depth_never_negative = F.aggregate(
         F.split(F.substring(brackets, F.lit(2), F.length(brackets) - 2), ""),
