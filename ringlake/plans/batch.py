@@ -265,10 +265,11 @@ def incremental_player_totals(spark, data_dir, remerge_first: bool = True):
     """Per-player totals maintained by merging daily batches of the log.
 
     Parsed records are aggregated once per (UTC day of log_time, player) and
-    staged by day, so each daily batch is one row per player active that day;
-    each day is then upserted into the totals table, whose every version is a
-    new folder, and the merged day is recorded in a registry table.  A day already
-    in the registry is skipped, so merging a batch twice changes nothing; by
+    staged by day, so each daily batch is one row per player active that day.
+    Each day is upserted into the totals table; every version is a new folder
+    named after the day it merged, so committing a version also records the
+    merge, and the folder names are the registry of merged batches.  A day
+    already recorded is skipped, so merging a batch twice changes nothing; by
     default the first day is offered a second time to show it.
     """
     root = new_work_dir(spark, "player-totals")
@@ -277,19 +278,15 @@ def incremental_player_totals(spark, data_dir, remerge_first: bool = True):
     P.player_totals(parsed, ["batch_day"]).write.partitionBy("batch_day").parquet(staged)
     batches = spark.read.parquet(staged)
     days = sorted(r["batch_day"] for r in batches.select("batch_day").distinct().collect())
-    registry = f"{root}/merged_batches"
-    registry_schema = "batch_day date"
-    spark.createDataFrame([], registry_schema).write.parquet(registry)
-    merged = {r["batch_day"] for r in spark.read.schema(registry_schema).parquet(registry).collect()}
+    merged: list = []
     current = spark.createDataFrame([], TOTALS_SCHEMA)
-    for version, day in enumerate(days + (days[:1] if remerge_first else []), start=1):
+    for day in days + (days[:1] if remerge_first else []):
         if day in merged:
             continue
-        path = f"{root}/totals/v={version:06d}"
+        path = f"{root}/totals/version={len(merged) + 1:06d}_{day.isoformat()}"
         P.merge_player_totals(current, batches.where(F.col("batch_day") == F.lit(day))).write.parquet(path)
         current = spark.read.schema(TOTALS_SCHEMA).parquet(path)
-        spark.createDataFrame([(day,)], registry_schema).write.mode("append").parquet(registry)
-        merged.add(day)
+        merged.append(day)
     return current
 
 
