@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import brute
+from pyspark.sql import functions as F
 from ringlake.operators import logs as L
 from ringlake.plans import batch
 
@@ -123,3 +124,17 @@ def test_offset_gaps(spark):
     log = spark.createDataFrame(rows, "key binary, value binary, partition int, offset long, log_time timestamp")
     got = {tuple(r) for r in L.offset_gaps(log, slice_offsets=4).collect()}
     assert got == {(0, 3, 4, 2), (0, 7, 9, 3), (2, 8, 8, 1)}
+
+
+def test_lay_out_by_key_places_each_partition_in_order(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/event_log.parquet")
+    laid = L.lay_out_by_key(L.partition_by_key(log, 3), 3).select(
+        F.spark_partition_id().alias("task"), "new_partition", "new_offset")
+    rows = laid.collect()
+    tasks = defaultdict(set)
+    seq = defaultdict(list)
+    for r in rows:
+        tasks[r.new_partition].add(r.task)
+        seq[r.task].append((r.new_partition, r.new_offset))
+    assert all(len(t) == 1 for t in tasks.values())
+    assert all(s == sorted(s) for s in seq.values())
