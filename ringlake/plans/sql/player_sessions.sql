@@ -7,6 +7,6 @@ s AS (
             OVER (PARTITION BY "playerId" ORDER BY event_time
                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
   FROM t)
-SELECT "playerId", min(event_time) AS session_start, max(event_time) AS session_end,
+SELECT "playerId", min(event_time) AT TIME ZONE 'UTC' AS session_start, max(event_time) AT TIME ZONE 'UTC' AS session_end,
        count(*)::BIGINT AS events, sum("ringsCollected")::BIGINT AS rings
 FROM s GROUP BY "playerId", session_no

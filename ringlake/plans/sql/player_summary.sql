@@ -1,5 +1,5 @@
 SELECT "playerId", count(*)::BIGINT AS events, sum("ringsCollected")::BIGINT AS rings,
-       max("currentScore") AS best_score, min(event_time) AS first_seen, max(event_time) AS last_seen,
+       max("currentScore") AS best_score, min(event_time) AT TIME ZONE 'UTC' AS first_seen, max(event_time) AT TIME ZONE 'UTC' AS last_seen,
        count(DISTINCT "character")::BIGINT AS characters, count(DISTINCT "zone")::BIGINT AS zones
 FROM (
   SELECT *, CASE WHEN regexp_full_match("timestamp",
