@@ -158,3 +158,11 @@ def test_periodic_drain_runs_until_stopped(spark, sf001):
     assert DR.archive_totals(spark, f"{root}/archive").first().archived_lines == accepted
     stats = spark.read.parquet(f"{root}/stats").where("events > 0").collect()
     assert sum(r.events for r in stats) == accepted
+
+
+def test_drain_stats_observe_input_per_batch(spark, sf001):
+    rows = streams.stream_drain_stats(spark, sf001).collect()
+    posts = spark.read.parquet(f"{sf001}/ingress_posts.parquet")
+    accepted = validate_events(posts).where("verdict = 'accepted'").count()
+    assert sum(r.posts for r in rows) == posts.count()
+    assert sum(r.events for r in rows) == accepted
