@@ -91,6 +91,11 @@ def zone_spelling_variants(spark, data_dir):
     return R.spelling_variants(_events(spark, data_dir), "zone")
 
 
+def event_type_variants(spark, data_dir):
+    """Event types that differ only in case or white space from another event type."""
+    return R.spelling_variants(_events(spark, data_dir), "eventType")
+
+
 def encode_events_json(spark, data_dir):
     """Each event row as compact one-line JSON without null fields."""
     return encode_event(_events(spark, data_dir))
