@@ -100,6 +100,7 @@ def test_frequent_players_bounds(spark, data):
 
 
 def test_misra_gries_on_skewed_partitions(spark):
+    # Made-up players: one hot, one warm, many cold.
     rows = [("hot",)] * 3000 + [(f"p{i}",) for i in range(4000)] + [("warm",)] * 200
     df = spark.createDataFrame(rows, "playerId string").repartition(5)
     got = {r.playerId: r.records_estimate for r in L.approx_frequent_players(df, 0.01, 100).collect()}
@@ -119,6 +120,7 @@ def test_hot_players_threshold(spark, data):
 
 
 def test_offset_gaps(spark):
+    # Made-up offsets with gaps, for the test.
     offsets = {0: [0, 1, 2, 5, 6, 10], 1: [3, 4], 2: [7, 9]}
     rows = [(None, b"x", p, o, None) for p, os_ in offsets.items() for o in os_]
     log = spark.createDataFrame(rows, "key binary, value binary, partition int, offset long, log_time timestamp")

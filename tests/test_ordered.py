@@ -11,6 +11,7 @@ from ringlake.operators import ordered
 
 @pytest.fixture(scope="module")
 def rows():
+    """Made-up keyed rows with a hot key, null values and odd zone spellings."""
     rnd = random.Random(7)
     out = []
     for i in range(3000):
