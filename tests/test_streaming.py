@@ -166,3 +166,30 @@ def test_drain_stats_observe_input_per_batch(spark, sf001):
     accepted = validate_events(posts).where("verdict = 'accepted'").count()
     assert sum(r.posts for r in rows) == posts.count()
     assert sum(r.events for r in rows) == accepted
+
+
+def test_fan_out_consumers_advance_independently(spark, sf001):
+    from ringlake.streaming.ingest import consumer_batch_writer
+    from ringlake.sources.log import read_log_stream
+    log = spark.read.parquet(f"{sf001}/event_log.parquet")
+    root = _fresh()
+    landing = f"{root}/landing"
+    log.where("partition = 0").write.parquet(landing)
+
+    def run(kind):
+        q = (read_log_stream(spark, landing).writeStream
+             .foreachBatch(consumer_batch_writer(kind, f"{root}/{kind}"))
+             .option("checkpointLocation", f"{root}/ck/{kind}").trigger(availableNow=True).start())
+        return run_to_end(q)
+
+    def records(kind):
+        return spark.read.parquet(f"{root}/{kind}/stats").agg(F.sum("records")).first()[0]
+
+    run("table")
+    run("archive")
+    log.where("partition != 0").write.parquet(landing, mode="append")
+    run("archive")
+    assert records("archive") == log.count()
+    assert records("table") == log.where("partition = 0").count()
+    run("table")
+    assert records("table") == log.count()
