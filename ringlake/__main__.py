@@ -1,9 +1,15 @@
-"""Command line: print the daily telemetry report of a table.
+"""Command line for the jobs a telemetry team runs by hand or from a scheduler.
 
     python -m ringlake report <table-path> [--format parquet]
+    python -m ringlake ingest <log> <table-path> <checkpoint> [--source-format parquet] [--once]
+    python -m ringlake drain <posts> <archive-dir> <stats-dir> <checkpoint> [--every "10 seconds"] [--once]
 
-The table is read once; the total is printed with thousands separators and
-the four sections as titled tables with untruncated cells.
+`report` reads the table once and prints the total with thousands separators
+and the four sections as titled tables with untruncated cells.  `ingest`
+streams the log into the table, resuming from the checkpoint; `drain` moves
+accepted posts into the NDJSON archive every interval.  With --once both
+consume what is there and stop, which is how a start-up or shutdown drain
+runs.
 """
 
 from __future__ import annotations
@@ -21,9 +27,37 @@ def main(argv: list[str] | None = None) -> None:
     report = sub.add_parser("report", help="print the daily report of an event table")
     report.add_argument("table")
     report.add_argument("--format", default="parquet")
+    ingest = sub.add_parser("ingest", help="stream the keyed log into the event table")
+    ingest.add_argument("log")
+    ingest.add_argument("table")
+    ingest.add_argument("checkpoint")
+    ingest.add_argument("--source-format", default="parquet")
+    ingest.add_argument("--table-format", default="parquet")
+    ingest.add_argument("--once", action="store_true")
+    drain = sub.add_parser("drain", help="drain accepted posts into the NDJSON archive")
+    drain.add_argument("posts")
+    drain.add_argument("archive")
+    drain.add_argument("stats")
+    drain.add_argument("checkpoint")
+    drain.add_argument("--every", default="10 seconds")
+    drain.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
-    spark = build_session(app_name="ringlake-report")
-    print(render_report(telemetry_report(scan_table(spark, args.table, args.format))))
+
+    spark = build_session(app_name=f"ringlake-{args.command}")
+    if args.command == "report":
+        print(render_report(telemetry_report(scan_table(spark, args.table, args.format))))
+    elif args.command == "ingest":
+        from ringlake.streaming.ingest import ingest_stream, run_to_end
+        q = ingest_stream(spark, args.log, args.table, args.checkpoint, args.source_format, args.table_format,
+                          available_now=args.once)
+        run_to_end(q)
+    else:
+        from ringlake.streaming.drain import drain_backlog, drain_periodically
+        from ringlake.streaming.ingest import run_to_end
+        if args.once:
+            run_to_end(drain_backlog(spark, args.posts, args.archive, args.stats, args.checkpoint))
+        else:
+            run_to_end(drain_periodically(spark, args.posts, args.archive, args.stats, args.checkpoint, args.every))
 
 
 if __name__ == "__main__":

@@ -193,3 +193,15 @@ def test_fan_out_consumers_advance_independently(spark, sf001):
     assert records("table") == log.where("partition = 0").count()
     run("table")
     assert records("table") == log.count()
+
+
+def test_command_line_ingest_and_drain(spark, sf001):
+    from ringlake.__main__ import main
+    from ringlake.streaming.drain import archive_totals
+    root = _fresh()
+    main(["ingest", f"{sf001}/event_log.parquet", f"{root}/table", f"{root}/ck-ingest", "--once"])
+    assert spark.read.parquet(f"{root}/table").count() == batch.parse_log_records(spark, sf001).count()
+    main(["drain", f"{sf001}/ingress_posts.parquet", f"{root}/archive", f"{root}/stats", f"{root}/ck-drain", "--once"])
+    use_ingress_json_rules(spark)
+    accepted = validate_events(spark.read.parquet(f"{sf001}/ingress_posts.parquet")).where("verdict = 'accepted'")
+    assert archive_totals(spark, f"{root}/archive").first().archived_lines == accepted.count()
