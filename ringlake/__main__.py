@@ -3,13 +3,17 @@
     python -m ringlake report <table-path> [--format parquet]
     python -m ringlake ingest <log> <table-path> <checkpoint> [--source-format parquet] [--once]
     python -m ringlake drain <posts> <archive-dir> <stats-dir> <checkpoint> [--every "10 seconds"] [--once]
+    python -m ringlake gate <posts> <out-dir>
+    python -m ringlake compact <table-path> <new-path> <n-files>
 
 `report` reads the table once and prints the total with thousands separators
 and the four sections as titled tables with untruncated cells.  `ingest`
 streams the log into the table, resuming from the checkpoint; `drain` moves
 accepted posts into the NDJSON archive every interval.  With --once both
 consume what is there and stop, which is how a start-up or shutdown drain
-runs.
+runs.  `gate` validates a table of posts and writes the keyed log, the
+quarantine and the verdicts under out-dir; `compact` rewrites a table into
+n files in a new location.
 """
 
 from __future__ import annotations
@@ -41,6 +45,13 @@ def main(argv: list[str] | None = None) -> None:
     drain.add_argument("checkpoint")
     drain.add_argument("--every", default="10 seconds")
     drain.add_argument("--once", action="store_true")
+    gate = sub.add_parser("gate", help="validate posts; write the keyed log, quarantine and verdicts")
+    gate.add_argument("posts")
+    gate.add_argument("out")
+    compact = sub.add_parser("compact", help="rewrite a table into n files in a new location")
+    compact.add_argument("table")
+    compact.add_argument("new_path")
+    compact.add_argument("n_files", type=int)
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"ringlake-{args.command}")
@@ -51,6 +62,13 @@ def main(argv: list[str] | None = None) -> None:
         q = ingest_stream(spark, args.log, args.table, args.checkpoint, args.source_format, args.table_format,
                           available_now=args.once)
         run_to_end(q)
+    elif args.command == "gate":
+        from ringlake.plans.ingress import run_gate
+        for name, path in run_gate(spark, scan_table(spark, args.posts), args.out.rstrip("/")).items():
+            print(f"{name}: {path}")
+    elif args.command == "compact":
+        from ringlake.sources.tables import compact_table
+        compact_table(spark, args.table, args.new_path, args.n_files)
     else:
         from ringlake.streaming.drain import drain_backlog, drain_periodically
         from ringlake.streaming.ingest import run_to_end

@@ -122,3 +122,17 @@ def test_archive_line_format():
     assert archive_line('{"big":12345678901234567890}') == '{"big":12345678901234567000}'
     assert archive_line('{"s":"\\ud800"}') == '{"s":"\\ud800"}'
     assert archive_line("not json") is None
+
+
+def test_command_line_gate_and_compact(spark, sf001, capsys):
+    import tempfile
+    from ringlake.__main__ import main
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    main(["gate", f"{sf001}/ingress_posts.parquet", f"{root}/gate"])
+    assert "log:" in capsys.readouterr().out
+    posts = spark.read.parquet(f"{sf001}/ingress_posts.parquet")
+    accepted = sum(brute.reject_reason(r.body) is None for r in posts.collect())
+    assert spark.read.parquet(f"{root}/gate/log").count() == accepted
+    main(["compact", f"{sf001}/game_events.parquet", f"{root}/compact", "2"])
+    out = spark.read.parquet(f"{root}/compact")
+    assert len(out.inputFiles()) <= 2 and out.count() == spark.read.parquet(f"{sf001}/game_events.parquet").count()
