@@ -205,3 +205,20 @@ def test_command_line_ingest_and_drain(spark, sf001):
     use_ingress_json_rules(spark)
     accepted = validate_events(spark.read.parquet(f"{sf001}/ingress_posts.parquet")).where("verdict = 'accepted'")
     assert archive_totals(spark, f"{root}/archive").first().archived_lines == accepted.count()
+
+
+def test_streaming_gate_feeds_streaming_ingest(spark, sf001):
+    import brute
+    use_ingress_json_rules(spark)
+    posts = spark.read.parquet(f"{sf001}/ingress_posts.parquet")
+    root = _fresh()
+    posts.write.parquet(f"{root}/landing")
+    run_to_end(S.stream_validate_posts(spark, f"{root}/landing", root, f"{root}/ck-gate"))
+    run_to_end(ingest_stream(spark, f"{root}/log", f"{root}/table", f"{root}/ck-ingest"))
+    want = Counter()
+    for r in posts.collect():
+        if brute.reject_reason(r.body) is None:
+            ev = brute.parse_value(r.body)
+            if ev is not None:
+                want[ev] += 1
+    assert _rows(spark.read.parquet(f"{root}/table")) == want
