@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ringlake.contract import EVENT_FIELDS, EVENT_SCHEMA, INGEST_REQUIRED
+from ringlake.contract import EVENT_FIELDS, EVENT_SCHEMA, INGEST_REQUIRED, INTEGER_FIELDS
+from ringlake.functions import json_rules as J
+from ringlake.session import use_ingress_json_rules
 
-# Strict JSON for the typed parse: no single quotes, no NaN or Infinity.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Strict JSON for the typed parse: no single quotes, no NaN or Infinity; the
+# text of a record that did not convert cleanly goes to a corrupt-record field.
+CORRUPT = "_corrupt"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+               "columnNameOfCorruptRecord": CORRUPT}
+PARSE_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType(), True)])
 
 
 def evaluate_once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
@@ -37,7 +44,17 @@ def parse_event(text: Column | str) -> Column:
     after the first complete object is ignored.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(c, EVENT_SCHEMA, STRICT_JSON)
+    return F.from_json(c, PARSE_SCHEMA, STRICT_JSON)
+
+
+def parsed_object(event: Column, text: Column) -> Column:
+    """True when the text parsed as one JSON object.
+
+    A record that converted cleanly is one; for a flagged record (a mistyped
+    field or a syntax error, after which the typed parse may still hold the
+    fields read before it) the variant parse decides.
+    """
+    return F.when(event[CORRUPT].isNull(), F.lit(True)).otherwise(J.is_json_object(text))
 
 
 def flatten_event(df: DataFrame, struct_col: str = "event", keep: list[str] | None = None) -> DataFrame:
@@ -59,11 +76,42 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
     return df.where(complete(df))
 
 
+def _repeated_key(text: Column, name: str) -> Column:
+    """True when `name` appears more than once as a member name in the text."""
+    return F.regexp_count(text, F.lit(f'"{name}"[ \\t\\n\\r]*:')) > 1
+
+
+def _last_integer(text: Column, name: str) -> Column:
+    """The last value of member `name` when it is a JSON integer literal in 32-bit range.
+
+    The variant parse keeps the last value of a repeated key and tells an
+    integer literal (BIGINT) from one written with a fraction or exponent.
+    """
+    value = F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(value).isin("TINYINT", "SMALLINT", "INT", "BIGINT"),
+                  F.try_variant_get(value, "$", "int"))
+
+
 def parse_records(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Decode, parse, flatten and filter log records (the table ingest's rules)."""
+    """Decode, parse, flatten and filter log records (the table ingest's rules).
+
+    Only a complete JSON object is kept (the typed parse alone may keep the
+    fields read before a syntax error).  A repeated integer member must take
+    its last value; the typed parse keeps the last value only when it
+    converts, so bodies that repeat an integer member take those members from
+    the variant parse.  Both checks need the session setting from
+    `ringlake.session.use_ingress_json_rules`.
+    """
     keep = keep if keep is not None else ["partition", "offset"]
-    parsed = evaluate_once(log, keep, event=parse_event(decode_value("value")))
-    return drop_incomplete(flatten_event(parsed, "event", keep))
+    use_ingress_json_rules(log.sparkSession)
+    text = decode_value("value")
+    parsed = evaluate_once(log, keep, event=parse_event(text), _text=text)
+    parsed = parsed.where(parsed_object(F.col("event"), F.col("_text")))
+    flat = flatten_event(parsed, "event", keep + ["_text"])
+    for name in INTEGER_FIELDS:
+        flat = flat.withColumn(name, F.when(_repeated_key(F.col("_text"), name),
+                                            _last_integer(F.col("_text"), name)).otherwise(F.col(name)))
+    return drop_incomplete(flat).drop("_text")
 
 
 def encode_event(df: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from ringlake.contract import EVENT_FIELDS, LOG_PARTITIONS
 from ringlake.functions import json_rules as J
 from ringlake.functions import times
-from ringlake.functions.codec import decode_value, evaluate_once, parse_event, parse_records
+from ringlake.functions.codec import decode_value, evaluate_once, parse_event, parse_records, parsed_object
 from ringlake.operators import ordered
+from ringlake.session import use_ingress_json_rules
 
 # Width in seconds of the time slices that split one key's ordered rows
 # across tasks (see ringlake.operators.ordered).
@@ -38,9 +39,11 @@ def quarantine_bad_records(log: DataFrame) -> DataFrame:
     absent or null; else missing_event_type.  Kept plus quarantined equals all
     records.
     """
+    use_ingress_json_rules(log.sparkSession)
     text = decode_value("value")
     d = evaluate_once(log, ["partition", "offset"], value=text, e=parse_event(text))
-    bad = d.where(F.col("e.playerId").isNull() | F.col("e.eventType").isNull())
+    kept = parsed_object(F.col("e"), F.col("value")) & F.col("e.playerId").isNotNull() & F.col("e.eventType").isNotNull()
+    bad = d.where(~kept)
     reason = (
         F.when(~J.is_json_object(F.col("value")), F.lit("not_object"))
         .when(F.col("e.playerId").isNull(), F.lit("missing_player"))
