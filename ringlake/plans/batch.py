@@ -325,7 +325,8 @@ def extra_field_inventory(spark, data_dir):
     """
     use_ingress_json_rules(spark)
     v = validate_events(read_table(spark, data_dir, "ingress_posts")).withColumn("_v", J.parse_variant("body"))
-    objects = v.where(J.is_exactly_one_object(F.col("body"), F.col("_v"))).select("post_id", "verdict", "_v")
+    objects = v.where(F.coalesce(F.col("reject_reason") != "malformed", F.lit(True))).select(
+        "post_id", "verdict", "_v")
     members = objects.lateralJoin(spark.tvf.variant_explode(F.col("_v").outer()))
     declared = F.array(*[F.lit(n) for n in EVENT_FIELDS])
     extra = members.where(~F.array_contains(declared, F.col("key")))
