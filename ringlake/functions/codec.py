@@ -77,8 +77,16 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
 
 
 def _repeated_key(text: Column, name: str) -> Column:
-    """True when `name` appears more than once as a member name in the text."""
-    return F.regexp_count(text, F.lit(f'"{name}"[ \\t\\n\\r]*:')) > 1
+    """True when `name` appears more than once as a top-level member name.
+
+    A pattern count finds plain repeats; a name can also be written with
+    \\u escapes, so texts holding one are checked on their decoded top-level
+    names.  A nested member of the same name can only cause a needless
+    second parse, never a wrong value.
+    """
+    plain = F.regexp_count(text, F.lit(f'"{name}"[ \\t\\n\\r]*:')) > 1
+    decoded = F.coalesce(F.size(F.filter(F.json_object_keys(text), lambda k: k == F.lit(name))) > 1, F.lit(False))
+    return plain | (text.contains("\\u") & decoded)
 
 
 def _last_integer(text: Column, name: str) -> Column:

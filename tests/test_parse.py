@@ -65,6 +65,10 @@ def test_payload_edge_cases(spark):
         ("[" + BASE + "]", None),
         ("", None),
         ("{'playerId':'p','eventType':'E'}", None),
+        ('{"playerId":"p","eventType":"E","currentScore":5,"current\\u0053core":1.5}',
+         ("p", None, None, None, None, None, None, "E")),
+        ('{"playerId":"p","eventType":"E","currentScore":1.5,"currentScore":5}',
+         ("p", None, None, None, None, None, 5, "E")),
         ('{"playerId":"","eventType":"E","zone":"Sky\u00a0Tram "}', ("", None, None, None, "Sky\u00a0Tram ", None,
                                                                      None, "E")),
     ]
