@@ -39,3 +39,10 @@ def test_chunked_scan_shuffles_its_input_once(spark, sf001):
 def test_hot_player_total_is_a_scalar_subquery(spark, sf001):
     plan = _plan(L.hot_players(spark.read.parquet(f"{sf001}/event_log.parquet")))
     assert "Subquery" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_archive_lines_use_an_arrow_batched_udf(spark, sf001):
+    from ringlake.operators import archive as A
+    posts = spark.read.parquet(f"{sf001}/ingress_posts.parquet")
+    plan = _plan(A.drain_lines(posts))
+    assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
