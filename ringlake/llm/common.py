@@ -81,6 +81,11 @@ def blocks(df: DataFrame, column: str, most: int) -> int:
     return max(1, -(-size // most))
 
 
+def spread(work: DataFrame, most: int = 20_000) -> DataFrame:
+    """Small rows that each stand for much work, dealt over tasks that adaptive execution does not merge."""
+    return work.repartition(max(1, min(work.count(), most)))
+
+
 def id_bounds(df: DataFrame, column: str, parts: int) -> np.ndarray:
     """Ascending ids that cut df into about equal ranges: range i holds ids from bounds[i-1] up to bounds[i]."""
     if parts < 2:

@@ -212,7 +212,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 for at in range(0, len(doc_ids), 4096):
                     yield rows.slice(at, 4096)
 
-    return files.select("address").repartition("address").mapInArrow(run, "doc_id long, start long, token_ids binary")
+    return common.spread(files.select("address")).mapInArrow(run, "doc_id long, start long, token_ids binary")
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ from ringlake.session import new_work_dir
 FILE_BYTES = 64 << 20
 SPLIT_BYTES = 16 << 20
 READ_BYTES = 1 << 20
+HEAD_BYTES = 512
+PIECE_BYTES = 16 << 10
 BATCH_BYTES = 8 << 20
 MAGIC = b"\x1f\x8b\x08"
 DATE = "2024-01-01T00:00:00Z"
@@ -121,31 +123,32 @@ def write_archives(pages: DataFrame, id_column: str = "page_id", url: str = "url
 def _records(address: str, start: int, end: int) -> Iterator[tuple]:
     with common.open_file(address) as file:
         file.seek(start)
-        data, at, base = file.read(end - start + READ_BYTES), 0, start
+        data, at = bytearray(file.read(end - start + READ_BYTES)), 0
         while True:
             at = data.find(MAGIC, at)
-            if at < 0 or base + at >= end:
+            if at < 0 or start + at >= end:
                 return
             member = zlib.decompressobj(31)
             try:
-                text = [member.decompress(data[at:at + 512], 64)]
+                used = min(at + HEAD_BYTES, len(data))
+                text = [member.decompress(data[at:used], 64)]
                 if not text[0].startswith(b"WARC/1."):
                     raise zlib.error("not a record")
-                text.append(member.decompress(member.unconsumed_tail + data[at + 512:]))
-                used = len(data) - len(member.unused_data)
+                text.append(member.decompress(member.unconsumed_tail))
                 while not member.eof:
-                    more = file.read(READ_BYTES)
-                    if not more:
+                    if used == len(data):
+                        data += file.read(READ_BYTES)
+                    piece = data[used:used + PIECE_BYTES]
+                    if not piece:
                         raise zlib.error("the file ends inside a record")
-                    data += more
-                    text.append(member.decompress(more))
-                    used = len(data) - len(member.unused_data)
+                    text.append(member.decompress(piece))
+                    used += len(piece)
             except zlib.error:
                 at += 1
                 continue
             if (found := parsed(b"".join(text))) is not None:
                 yield found
-            at = used
+            at = used - len(member.unused_data)
 
 
 def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -175,7 +178,7 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
                 if rows:
                     yield batch(rows)
 
-    return ranges.repartition("address", "start").mapInArrow(run, FIELDS)
+    return common.spread(ranges).mapInArrow(run, FIELDS)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
