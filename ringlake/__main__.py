@@ -1,7 +1,8 @@
 """Command line for the jobs a telemetry team runs by hand or from a scheduler.
 
     python -m ringlake report <table-path> [--format parquet]
-    python -m ringlake ingest <log> <table-path> <checkpoint> [--source-format parquet] [--once]
+    python -m ringlake ingest <log> <table-path> <checkpoint> [--source-format parquet]
+                              [--source-option kafka.bootstrap.servers=HOST:PORT] [--once]
     python -m ringlake drain <posts> <archive-dir> <stats-dir> <checkpoint> [--every "10 seconds"] [--once]
     python -m ringlake gate <posts> <out-dir>
     python -m ringlake compact <table-path> <new-path> <n-files>
@@ -9,7 +10,7 @@
 `report` reads the table once and prints the total with thousands separators
 and the four sections as titled tables with untruncated cells.  `ingest`
 streams the log into the table, resuming from the checkpoint; `drain` moves
-accepted posts into the NDJSON archive every interval.  With --once both
+accepted posts into the NDJSON archive every interval, and once more when interrupted.  With --once both
 consume what is there and stop, which is how a start-up or shutdown drain
 runs.  `gate` validates a table of posts and writes the keyed log, the
 quarantine and the verdicts under out-dir; `compact` rewrites a table into
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     ingest.add_argument("checkpoint")
     ingest.add_argument("--source-format", default="parquet")
     ingest.add_argument("--table-format", default="parquet")
+    ingest.add_argument("--source-option", action="append", default=[], metavar="NAME=VALUE")
     ingest.add_argument("--once", action="store_true")
     drain = sub.add_parser("drain", help="drain accepted posts into the NDJSON archive")
     drain.add_argument("posts")
@@ -60,7 +62,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "ingest":
         from ringlake.streaming.ingest import ingest_stream, run_to_end
         q = ingest_stream(spark, args.log, args.table, args.checkpoint, args.source_format, args.table_format,
-                          available_now=args.once)
+                          available_now=args.once,
+                          source_options=dict(o.split("=", 1) for o in args.source_option))
         run_to_end(q)
     elif args.command == "gate":
         from ringlake.plans.ingress import run_gate
@@ -75,7 +78,12 @@ def main(argv: list[str] | None = None) -> None:
         if args.once:
             run_to_end(drain_backlog(spark, args.posts, args.archive, args.stats, args.checkpoint))
         else:
-            run_to_end(drain_periodically(spark, args.posts, args.archive, args.stats, args.checkpoint, args.every))
+            timer = drain_periodically(spark, args.posts, args.archive, args.stats, args.checkpoint, args.every)
+            try:
+                run_to_end(timer)
+            except KeyboardInterrupt:
+                timer.stop()
+                run_to_end(drain_backlog(spark, args.posts, args.archive, args.stats, args.checkpoint))
 
 
 if __name__ == "__main__":

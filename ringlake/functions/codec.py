@@ -100,6 +100,12 @@ def _last_integer(text: Column, name: str) -> Column:
                   F.try_variant_get(value, "$", "int"))
 
 
+def event_columns(event: Column, text: Column) -> list[Column]:
+    """The eight fields of a parsed event; an integer member that `text` repeats has its last value."""
+    return [(F.when(_repeated_key(text, name), _last_integer(text, name)).otherwise(event[name])
+             if name in INTEGER_FIELDS else event[name]).alias(name) for name in EVENT_FIELDS]
+
+
 def parse_records(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode, parse, flatten and filter log records (the table ingest's rules).
 
@@ -115,11 +121,7 @@ def parse_records(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     text = decode_value("value")
     parsed = evaluate_once(log, keep, event=parse_event(text), _text=text)
     parsed = parsed.where(parsed_object(F.col("event"), F.col("_text")))
-    flat = flatten_event(parsed, "event", keep + ["_text"])
-    for name in INTEGER_FIELDS:
-        flat = flat.withColumn(name, F.when(_repeated_key(F.col("_text"), name),
-                                            _last_integer(F.col("_text"), name)).otherwise(F.col(name)))
-    return drop_incomplete(flat).drop("_text")
+    return drop_incomplete(parsed.select(*keep, *event_columns(F.col("event"), F.col("_text"))))
 
 
 def encode_event(df: DataFrame) -> DataFrame:

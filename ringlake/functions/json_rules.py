@@ -90,7 +90,7 @@ def is_whole_number(value: Column) -> Column:
     return (
         t.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
         | F.regexp_like(t, F.lit(r"^DECIMAL\(\d+,0\)$"))
-        | ((t == F.lit("DOUBLE")) & (F.abs(as_double) < F.lit(float("inf"))) & (F.floor(as_double) == as_double))
+        | ((t == F.lit("DOUBLE")) & (F.abs(as_double) < F.lit(float("inf"))) & (F.rint(as_double) == as_double))
     )
 
 

@@ -12,7 +12,7 @@ def delivery_stats(deliveries: DataFrame) -> DataFrame:
     """Per round: answered, unanswered and non-202 requests, elapsed time, rate.
 
     Any response counts as sent; only a request without one counts as failed.
-    rps rounds half up and is null when no time elapsed.
+    rps rounds half away from zero, in whole numbers, and is null when no time elapsed.
     """
     g = deliveries.groupBy("round_id").agg(
         F.count_if(F.col("status").isNotNull()).alias("sent"),
@@ -20,8 +20,8 @@ def delivery_stats(deliveries: DataFrame) -> DataFrame:
         F.count_if(F.col("status").isNotNull() & (F.col("status") != 202)).alias("unexpected"),
         (F.max("finished_ms") - F.min("started_ms")).alias("elapsed_ms"),
     )
-    rate = F.when(F.col("elapsed_ms") > 0,
-                  F.round(F.col("sent").cast("decimal(38,0)") * 1000 / F.col("elapsed_ms"), 0).cast("long"))
+    rate = F.when(F.col("elapsed_ms") != 0,
+                  F.expr("sign(elapsed_ms) * ((2000 * sent + abs(elapsed_ms)) div (2 * abs(elapsed_ms)))").cast("long"))
     return g.select("round_id", "sent", "failed", "unexpected", F.col("elapsed_ms").cast("long"),
                     rate.alias("rps"))
 

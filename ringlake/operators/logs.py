@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,39 +113,17 @@ def hot_players(log: DataFrame, threshold: float = 0.01) -> DataFrame:
         F.col("key").cast("string").alias("player"), "records", (F.col("records") / total).alias("share"))
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary with `counters` counters.
-
-    Each estimate undercounts by at most n / (counters + 1) for a partition of
-    n rows, and summaries of disjoint partitions add up with the same bound on
-    the total.  Memory per task is bounded by `counters` and one Arrow batch.
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
-        for batch in batches:
-            for player, n in batch["playerId"].value_counts().items():
-                counts[player] = counts.get(player, 0) + int(n)
-            if len(counts) > counters:
-                cut = sorted(counts.values(), reverse=True)[counters]
-                counts = {p: c - cut for p, c in counts.items() if c > cut}
-        yield pd.DataFrame({"playerId": pd.Series(list(counts.keys()), dtype=object),
-                            "count": pd.Series(list(counts.values()), dtype="int64")})
-    return summarise
-
-
-def approx_frequent_players(parsed: DataFrame, support: float = 0.01, counters: int = 1000) -> DataFrame:
+def approx_frequent_players(parsed: DataFrame, support: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Players holding at least `support` of the rows, found in bounded memory.
 
-    Summaries are merged by summing, so each estimate lies in
-    [true - N/(counters+1), true].  Reporting estimates of at least
-    support - 1/(counters+1) keeps every player at the support and, with the
-    default 1000 counters, none below half of it.
+    At most `tracked` players are counted at a time, so an estimate can be off
+    by a few rows in `tracked`; those from three quarters of the support up are
+    reported, which keeps every player at the support and none below half of it.
     """
-    summary = parsed.select("playerId").mapInPandas(_misra_gries(counters), "playerId string, count long")
-    merged = summary.groupBy("playerId").agg(F.sum("count").alias("records_estimate"))
-    total = parsed.agg(F.count(F.lit(1))).scalar()
-    cut = support - 1.0 / (counters + 1)
-    return merged.where(F.col("records_estimate") >= F.lit(cut) * total).select("playerId", "records_estimate")
+    found = parsed.agg(F.count(F.lit(1)).alias("_rows"),
+                       F.expr(f"approx_top_k(playerId, {int(2 / support)}, {tracked})").alias("_top"))
+    return found.select("_rows", F.inline("_top").alias("playerId", "records_estimate")).where(
+        F.col("records_estimate") >= F.lit(0.75 * support) * F.col("_rows")).select("playerId", "records_estimate")
 
 
 def partition_by_key(log: DataFrame, n: int = LOG_PARTITIONS, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ringlake.functions import times
 from ringlake.operators import ordered
 
-CHUNK_SECONDS = 60
+CHUNK_SECONDS = 3600
 POINTS_PER_RING = 10
 
 
@@ -140,11 +140,11 @@ def daily_active_players(df: DataFrame) -> DataFrame:
         F.countDistinct("playerId").alias("players"), F.count(F.lit(1)).alias("events"))
 
 
-def approx_daily_active_players(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct players per day (relative error `rsd`)."""
+def approx_daily_active_players(df: DataFrame, sketch_size: int = 14) -> DataFrame:
+    """Estimate of distinct players per day from a HyperLogLog sketch of 2^sketch_size cells, exact for small days."""
     d = valid_times(df)
     return d.groupBy(times.utc_day("event_time").alias("day")).agg(
-        F.approx_count_distinct("playerId", rsd).cast("long").alias("players_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("playerId", sketch_size)).cast("long").alias("players_estimate"),
         F.count(F.lit(1)).alias("events"))
 
 

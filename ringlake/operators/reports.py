@@ -83,14 +83,14 @@ def top_players_by_best_score(df: DataFrame, k: int = 10) -> DataFrame:
 # measure and title.
 REPORT_SECTIONS = (
     ("total_events", None, "count", "Total events"),
-    ("events_by_type", "eventType", "count", "Events by type"),
-    ("top_players", "playerId", "currentScore", "Top 10 players by cumulative score"),
-    ("events_per_zone", "zone", "count", "Events per zone"),
-    ("rings_by_character", "character", "ringsCollected", "Rings collected by character"),
+    ("events_by_type", "eventType", "count", "How often each event type occurred"),
+    ("top_players", "playerId", "currentScore", "Players with the highest summed scores"),
+    ("events_per_zone", "zone", "count", "Where events happened"),
+    ("rings_by_character", "character", "ringsCollected", "Rings by character played"),
 )
 
 
-def telemetry_report(df: DataFrame, top: int = 10, materialize: bool = True) -> DataFrame:
+def telemetry_report(df: DataFrame, top: int = 10) -> DataFrame:
     """The daily report from one scan of the table.
 
     All five results come from one grouping-sets aggregate, so every section
@@ -98,8 +98,7 @@ def telemetry_report(df: DataFrame, top: int = 10, materialize: bool = True) ->
     the five-fold row expansion never leaves the map side.  The aggregate (one
     row per group, not per event) is checkpointed to the shared checkpoint
     folder: without that, the optimizer pushes each section's filter below the
-    aggregate and the table would be scanned once per section (which is what
-    happens when the session has no checkpoint folder).
+    aggregate and the table would be scanned once per section.
     Columns: section, position, label, metric.
     """
     grouped = df.groupingSets(
@@ -111,8 +110,7 @@ def telemetry_report(df: DataFrame, top: int = 10, materialize: bool = True) ->
         F.sum("currentScore").alias("_score"),
         F.sum("ringsCollected").alias("_rings"),
     )
-    if materialize and df.sparkSession.sparkContext.getCheckpointDir():
-        grouped = grouped.checkpoint(eager=True)
+    grouped = grouped.checkpoint(eager=True)
     # grouping_id bits follow the column order eventType, playerId, zone, character.
     gid = {"eventType": 0b0111, "playerId": 0b1011, "zone": 0b1101, "character": 0b1110}
     parts = []
@@ -133,29 +131,17 @@ def telemetry_report(df: DataFrame, top: int = 10, materialize: bool = True) ->
     return out
 
 
-def render_report(report: DataFrame, max_rows: int = 20) -> str:
-    """Text of the report: the total with thousands separators, then four titled
-    tables with untruncated cells, at most `max_rows` rows each."""
-    rows = (report.where(F.col("position") <= max_rows)
-            .orderBy("section", "position").collect())
-    by_section: dict[str, list] = {}
-    for r in rows:
-        by_section.setdefault(r["section"], []).append(r)
-    total = by_section.get("total_events", [None])[0]
-    lines = ["=" * 52, f"  Total events in table: {(total['metric'] if total else 0):,}", "=" * 52, ""]
-    names = {"events_by_type": ("eventType", "event_count"), "top_players": ("playerId", "total_score"),
-             "events_per_zone": ("zone", "event_count"), "rings_by_character": ("character", "total_rings")}
-    for section, _column, _measure, title in REPORT_SECTIONS[1:]:
-        lines.append(f"-- {title} " + "-" * max(0, 46 - len(title)))
-        label_name, metric_name = names[section]
-        cells = [(("NULL" if r["label"] is None else r["label"]), ("NULL" if r["metric"] is None else str(r["metric"])))
-                 for r in by_section.get(section, [])]
-        w1 = max([len(label_name)] + [len(a) for a, _ in cells])
-        w2 = max([len(metric_name)] + [len(b) for _, b in cells])
-        sep = f"+{'-' * w1}+{'-' * w2}+"
-        lines += [sep, f"|{label_name:<{w1}}|{metric_name:<{w2}}|", sep]
-        lines += [f"|{a:<{w1}}|{b:>{w2}}|" for a, b in cells]
-        lines += [sep, ""]
+def render_report(report: DataFrame) -> str:
+    """Text of the report: the total with thousands separators, then one titled table per section with all its rows."""
+    sections: dict[str, list] = {}
+    for row in report.orderBy("section", "position").toLocalIterator():
+        sections.setdefault(row["section"], []).append(row)
+    total = sections["total_events"][0]["metric"]
+    lines = [f"{total:,} events"]
+    for section, column, _measure, title in REPORT_SECTIONS[1:]:
+        lines += ["", title, f"{'metric':>16}  {column}"]
+        lines += [f"{'-' if r['metric'] is None else format(r['metric'], ','):>16}  {'(none)' if r['label'] is None else r['label']}"
+                  for r in sections.get(section, [])]
     return "\n".join(lines)
 
 

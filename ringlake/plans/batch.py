@@ -166,11 +166,12 @@ def approx_score_quantiles_by_character(spark, data_dir):
 def sample_events_per_day(spark, data_dir, rate: float = 0.01, seed: int = 42):
     """A reproducible Bernoulli sample of events with their UTC day.
 
-    Each row is kept independently with probability `rate`; the generator is
-    seeded per task, so the same input files and seed give the same sample.
+    A row is kept when a hash of the seed and the row's place in its file is
+    low, so the sample does not depend on how files are split among tasks.
     """
-    d = P.valid_times(_events(spark, data_dir))
-    return d.where(F.rand(seed) < F.lit(rate)).select(times.utc_day("event_time").alias("day"), *EVENT_FIELDS)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    d = P.valid_times(_events(spark, data_dir).withColumn("_draw", F.pmod(place, F.lit(1_000_000))))
+    return d.where(F.col("_draw") < F.lit(rate * 1_000_000)).select(times.utc_day("event_time").alias("day"), *EVENT_FIELDS)
 
 
 # ---- the keyed log ----------------------------------------------------------------------------
@@ -219,7 +220,7 @@ def hot_players(spark, data_dir, threshold: float = 0.01):
 
 
 def approx_frequent_players(spark, data_dir):
-    """Players with at least 1% of parsed records, by mergeable Misra-Gries summaries."""
+    """Players with at least 1% of parsed records, found by a bounded sketch."""
     return L.approx_frequent_players(_parsed(spark, data_dir))
 
 

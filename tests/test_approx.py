@@ -72,6 +72,23 @@ def test_sample_is_reproducible_bounded_and_a_sub_multiset(spark, data):
     assert other != rows_a or sum(rows_a.values()) == 0
 
 
+def test_sample_does_not_depend_on_file_splits(spark, sf001):
+    whole = Counter(tuple(r) for r in batch.sample_events_per_day(spark, sf001).collect())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert Counter(tuple(r) for r in batch.sample_events_per_day(spark, sf001).collect()) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_small_days_count_players_exactly(spark):
+    """Made-up days with 99 players each."""
+    df = spark.range(99 * 28).selectExpr("concat('player-', id) as playerId",
+                                         "concat('2026-02-', lpad(1 + id % 28, 2, '0'), 'T00:00:00Z') as timestamp")
+    assert all(abs(r.players_estimate - 99) <= 1 for r in P.approx_daily_active_players(df).collect())
+
+
 def test_encode_round_trip(spark, data):
     events = spark.read.parquet(f"{data}/game_events.parquet")
     encoded = batch.encode_events_json(spark, data)

@@ -86,26 +86,21 @@ def test_frequent_players_bounds(spark, data):
     parsed = L.parse_log_records(spark.read.parquet(f"{data}/event_log.parquet"))
     exact = Counter(r.playerId for r in parsed.select("playerId").collect())
     n = sum(exact.values())
-    for counters in (1000, 50):
-        got = {r.playerId: r.records_estimate for r in L.approx_frequent_players(parsed, 0.01, counters).collect()}
-        slack = n / (counters + 1)
-        for p, c in exact.items():
-            if c >= 0.01 * n:
-                assert p in got
-        for p, est in got.items():
-            assert exact[p] - slack <= est <= exact[p]
-            if counters == 1000:
-                assert exact[p] >= 0.005 * n
-                assert abs(est - exact[p]) <= 0.005 * n
-
-
-def test_misra_gries_on_skewed_partitions(spark):
+    got = {r.playerId: r.records_estimate for r in L.approx_frequent_players(parsed, 0.01).collect()}
+    assert got.keys() >= {p for p, c in exact.items() if c >= 0.01 * n}
+    for p, est in got.items():
+        assert exact[p] >= 0.005 * n
+        assert abs(est - exact[p]) <= 0.005 * n
+
+
+def test_frequent_players_on_skewed_partitions(spark):
     # Made-up players: one hot, one warm, many cold.
     rows = [("hot",)] * 3000 + [(f"p{i}",) for i in range(4000)] + [("warm",)] * 200
     df = spark.createDataFrame(rows, "playerId string").repartition(5)
-    got = {r.playerId: r.records_estimate for r in L.approx_frequent_players(df, 0.01, 100).collect()}
+    got = {r.playerId: r.records_estimate for r in L.approx_frequent_players(df, 0.01).collect()}
     assert "hot" in got and "warm" in got
-    assert got["hot"] <= 3000 and got["hot"] >= 3000 - len(rows) / 101
+    assert abs(got["hot"] - 3000) <= 0.005 * len(rows)
+    assert set(got) == {"hot", "warm"}
 
 
 def test_hot_players_threshold(spark, data):
