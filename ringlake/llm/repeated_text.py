@@ -29,13 +29,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ringlake.llm import common
 from ringlake.llm.suffix_array import suffix_array
 
 LENGTH = 200
 GRAM = 32
-WORD = 16
+WORD = 32
 BATCH_BYTES = 4 << 20
 BUCKET_CONTEXTS = 16384
 MOST_CONTEXTS = 65536
@@ -101,15 +102,29 @@ def _anchor_rows(length: int):
             contexts = [xxhash.xxh64_intdigest(data[a:b], c) for a, b, c in zip(low.tolist(), high.tolist(), (places - low).tolist())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes.view(np.int64)), pa.array(np.array(contexts, np.uint64).view(np.int64)),
-                 batch.column(0).take(pa.array(text)), pa.array((places - starts[text]).astype(np.int32))],
-                names=["anchor", "context", "row", "place"])
+                 batch.column(0).take(pa.array(text)), pa.array((places - starts[text]).astype(np.int32)),
+                 *map(pa.array, _dealt(hashes))],
+                names=["anchor", "context", "row", "place", "seen", "salt"])
 
     return run
 
 
+def _dealt(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which anchors are known to occur again, as the batch holds another, and where each is to go.
+
+    Only the first of equal anchors has to meet those of other batches (salt 0);
+    the rest are spread out, so that a very common anchor burdens no single task.
+    """
+    _, first, which, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    seen = times[which] > 1
+    salt = np.arange(1, len(hashes) + 1) % 997 + 1
+    salt[first] = 0
+    return seen, salt.astype(np.int32)
+
+
 def _repeated_anchors(rows: DataFrame) -> DataFrame:
     """The rows whose anchor occurs again.  They stream by in order of anchor; none are held."""
-    ordered = rows.repartition("anchor").sortWithinPartitions("anchor")
+    ordered = rows.repartition("anchor", "salt").sortWithinPartitions("anchor").drop("salt")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -127,7 +142,7 @@ def _repeated_anchors(rows: DataFrame) -> DataFrame:
         if last is not None:
             yield last.filter(last.column(4))
 
-    return ordered.withColumn("seen", F.lit(False)).mapInArrow(run, ordered.withColumn("seen", F.lit(False)).schema).drop("seen")
+    return ordered.mapInArrow(run, ordered.schema).drop("seen")
 
 
 def _context_rows(length: int):
@@ -153,9 +168,12 @@ def _context_rows(length: int):
 
 
 def _ranks(words: np.ndarray) -> np.ndarray:
-    """Ranks of words of 16 bytes in the order of their bytes, from 1."""
-    high, low = (np.unique(words[..., i], return_inverse=True)[1].astype(np.int64) for i in range(2))
-    return np.unique(high * (int(low.max()) + 1) + low, return_inverse=True)[1].astype(np.int64) + 1
+    """Ranks of words, given as big-endian integers of 8 bytes, in the order of their bytes; from 1."""
+    ranks = np.unique(words[..., 0], return_inverse=True)[1].astype(np.int64)
+    for i in range(1, words.shape[-1]):
+        part = np.unique(words[..., i], return_inverse=True)[1].astype(np.int64)
+        ranks = np.unique(ranks * (int(part.max()) + 1) + part, return_inverse=True)[1].astype(np.int64)
+    return ranks + 1
 
 
 def repeated_windows(anchor: np.ndarray, texts: np.ndarray, low: np.ndarray, high: np.ndarray, length: int) -> np.ndarray:
@@ -163,7 +181,7 @@ def repeated_windows(anchor: np.ndarray, texts: np.ndarray, low: np.ndarray, hig
     same anchor holds at the same distance; column i stands for the window i bytes before the anchor."""
     back, before, after = _reach(length)
     count, width = texts.shape
-    words = texts.view(">u8").astype(np.uint64).reshape(count, -1, 2)
+    words = texts.view(">u8").astype(np.uint64).reshape(count, -1, WORD // 8)
     # The first word only lends its bytes to windows that start within it.
     symbols = np.zeros((count, before + after), np.int64)
     symbols[:, :-1] = _ranks(words[:, 1:])
@@ -192,8 +210,9 @@ def repeated_windows(anchor: np.ndarray, texts: np.ndarray, low: np.ndarray, hig
         distance = before * WORD - places + t
         fits = (distance <= back) & (distance >= 0) & (places - t >= low[context]) & (real >= length - t)
         run = np.cumsum(shared < length - t)
-        mask = [np.uint64((1 << (8 * min(8, max(0, t - 8)))) - 1), np.uint64((1 << (8 * min(8, t))) - 1)]
-        keys = np.stack((run, kind, (left[:, 0] & mask[0]).view(np.int64), (left[:, 1] & mask[1]).view(np.int64)))[:, fits]
+        # The last t bytes of the word before.
+        parts = [(left[:, -1 - i] & np.uint64((1 << (8 * min(8, t - 8 * i))) - 1)).view(np.int64) for i in range(-(-t // 8))]
+        keys = np.stack((run, kind, *parts))[:, fits]
         ranked = np.lexsort(keys)
         same = (np.diff(keys[:, ranked], axis=1) == 0).all(axis=0)
         again = np.concatenate((same, [False])) | np.concatenate(([False], same)) if len(ranked) else np.zeros(0, bool)
@@ -282,8 +301,8 @@ def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     have none, keep their text whole.  Texts shorter than `length` stay as they are.
     """
     rows = docs.select(F.col(id_column).alias("row"), F.col(text).alias("text"))
-    found = rows.mapInArrow(_anchor_rows(length), rows.select("row").withColumns(
-        {"anchor": F.lit(0).cast("long"), "context": F.lit(0).cast("long"), "place": F.lit(0)}).select("anchor", "context", "row", "place").schema)
+    found = rows.mapInArrow(_anchor_rows(length), T.StructType.fromDDL("anchor long, context long").add(rows.schema["row"])
+                            .add("place", "integer").add("seen", "boolean").add("salt", "integer"))
     repeated = common.saved(_repeated_anchors(found), "repeated-anchors")
     equal = common.saved(repeated.groupBy("anchor", "context").agg(
         F.count("*").alias("times"), F.min(F.struct("row", "place")).alias("at")), "contexts")
