@@ -4,18 +4,22 @@ Texts are cut into words by the tokenizer's split pattern.  Blocks of texts
 are turned into the list of their distinct words and references to it; the
 ranked merges then run once per distinct word of a block, inside Spark, as a
 fold over the word's pieces; the references turn the words' ids back into the
-ids of each text.  Nothing is shuffled.
+ids of each text.  The texts themselves are never shuffled.
+
+Words that recur in a sample of bounded size are encoded first, in the same way, and shared
+by all tasks, so that common words are not encoded anew in every block.
 """
 
 from __future__ import annotations
 
 import base64
+import uuid
+from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 import regex
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +28,9 @@ from pyspark.sql import functions as F
 from ringlake.llm import common
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 8 << 20
+SAMPLE_BYTES = 32 << 20
+SAMPLE_PARTS = 96
 
 # The rank map is held as an array of small maps, so that a lookup need not scan 50,000 keys.
 RANK_BUCKETS = 65536
@@ -97,13 +103,46 @@ def encode_word(word: Column, ranks: Column) -> Column:
 
 
 class _Numbered(dict):
-    """Gives each new key the next number."""
-
-    def __missing__(self, key: str) -> int:
-        self[key] = number = len(self)
+    """Words and their numbers: first those of the shared table, then a block's own in order of appearance."""
+
+    def __init__(self, shared: dict[str, int]):
+        super().__init__()
+        self.shared, self.own = shared, []
+
+    def __missing__(self, word: str) -> int:
+        number = self.shared.get(word)
+        if number is None:
+            number = len(self.shared) + len(self.own)
+            self.own.append(word)
+        self[word] = number
         return number
 
 
+class _Shared:
+    """The shared words with their ids; a worker builds the lookup once."""
+
+    _numbers: dict[str, dict[str, int]] = {}
+
+    def __init__(self, encoded: pa.Table):
+        self.key = uuid.uuid4().hex
+        words, ids = (pa.chunked_array([c.flatten() for c in encoded.column(i).chunks], encoded.schema.types[i].value_type)
+                      .combine_chunks() for i in range(2))
+        self.words = words.cast(pa.string())
+        self.lengths, self.flat = _ids_of(ids)
+
+    def numbers(self) -> dict[str, int]:
+        if self.key not in self._numbers:
+            self._numbers.clear()
+            self._numbers[self.key] = {w: i for i, w in enumerate(self.words.to_pylist())}
+        return self._numbers[self.key]
+
+
+def _ids_of(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Number of ids per word, and all ids one after the other."""
+    lengths = ids.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    return lengths, ids.flatten().to_numpy(zero_copy_only=False).astype(np.uint32)
+
+
 def _packed(rows: pa.Table) -> bytes:
     out = pa.BufferOutputStream()
     with pa.ipc.new_stream(out, rows.schema) as stream:
@@ -111,20 +150,21 @@ def _packed(rows: pa.Table) -> bytes:
     return out.getvalue().to_pybytes()
 
 
-def _word_blocks(text: str, pattern: str, block_bytes: int):
+def _word_blocks(text: str, pattern: str, block_bytes: int, shared):
     split = regex.compile(pattern).findall
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, refs, counts, words, size = [], [], [], _Numbered(), 0
+        known = shared.value.numbers()
+        rows, refs, counts, words, size = [], [], [], _Numbered(known), 0
 
         def block() -> pa.RecordBatch:
             return pa.RecordBatch.from_pydict({
                 "rows": pa.array([_packed(pa.Table.from_batches(rows))], pa.binary()),
                 "refs": pa.array([np.concatenate(refs).tobytes()], pa.binary()),
                 "counts": pa.array([np.concatenate(counts).tobytes()], pa.binary()),
-                "words": pa.array([[w.encode() for w in words]], pa.list_(pa.binary()))})
+                "words": pa.array([[w.encode() for w in words.own]], pa.list_(pa.binary()))})
 
-        for batch in common.by_bytes(batches, text, block_bytes // 4):
+        for batch in common.by_bytes(batches, text, block_bytes // 8):
             texts = common.texts_of(batch, text)
             found = [split(t) for t in texts]
             counts.append(np.fromiter(map(len, found), np.int64, len(found)))
@@ -133,21 +173,20 @@ def _word_blocks(text: str, pattern: str, block_bytes: int):
             size += sum(map(len, texts))
             if size >= block_bytes:
                 yield block()
-                rows, refs, counts, words, size = [], [], [], _Numbered(), 0
+                rows, refs, counts, words, size = [], [], [], _Numbered(known), 0
         if rows:
             yield block()
 
     return run
 
 
-def _text_ids(names: list[str]):
+def _text_ids(names: list[str], shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 block = batch.slice(i, 1)
-                ids = block.column(3).values if isinstance(block.column(3), pa.ChunkedArray) else block.column(3).flatten()
-                lengths = ids.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-                flat = ids.flatten().to_numpy(zero_copy_only=False).astype(np.uint32)
+                lengths, flat = _ids_of(block.column(3).flatten())
+                lengths, flat = np.concatenate((shared.value.lengths, lengths)), np.concatenate((shared.value.flat, flat))
                 starts = np.cumsum(lengths) - lengths
                 refs = np.frombuffer(block.column(1)[0].as_py(), np.int32)
                 words = np.cumsum(np.frombuffer(block.column(2)[0].as_py(), np.int64))
@@ -161,23 +200,45 @@ def _text_ids(names: list[str]):
     return run
 
 
+def _sample_words(docs: DataFrame, text: str, pattern: str, ranks: DataFrame, sample_bytes: int) -> _Shared:
+    """The words that occur again within a task's share of about sample_bytes of texts, encoded."""
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    share = int(1_000_000 * min(1.0, sample_bytes / max(size, 1)))
+    sample = docs.select(text).where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < share)
+    split = regex.compile(pattern).findall
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: Counter[str] = Counter()
+        for batch in batches:
+            for value in common.texts_of(batch, text):
+                words.update(split(value))
+        yield pa.RecordBatch.from_pydict({"word": pa.array([w.encode() for w, n in words.items() if n > 1], pa.binary())})
+
+    dealt = (sample.mapInArrow(run, "word binary").withColumn("part", F.pmod(F.xxhash64("word"), F.lit(SAMPLE_PARTS)))
+             .repartition(SAMPLE_PARTS, "part").groupBy("part").agg(F.collect_set("word").alias("words")))
+    return _Shared(dealt.withColumn("ranks", ranks.scalar()).select("words", _encoded_words()).toArrow())
+
+
+def _encoded_words() -> Column:
+    return F.transform("words", lambda word: encode_word(word, F.col("ranks"))).alias("ids")
+
+
 def encode(docs: DataFrame, rank_file: str, text: str = "text", pattern: str = SPLIT_PATTERN,
-           block_bytes: int = BLOCK_BYTES) -> DataFrame:
+           block_bytes: int = BLOCK_BYTES, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
     """docs with its text column replaced by token_ids, the text's ids as little-endian 32-bit integers.
 
     A null or empty text has no ids (an empty value, not null).  Rows may
     repeat; other columns pass through, but for one named token_ids, which is
-    replaced.  No special tokens are recognised or added.
+    replaced.  No special tokens are recognised or added.  sample_bytes bounds
+    the texts whose words are encoded beforehand; it has no effect on results.
     """
-    spark = docs.sparkSession
-    parts = docs.coalesce(common.blocks(docs, text, block_bytes))
-    cut = parts.mapInArrow(_word_blocks(text, pattern, block_bytes),
-                           "rows binary, refs binary, counts binary, words array<binary>")
-    ranked = cut.withColumn("ranks", rank_table(spark, read_ranks(rank_file)).scalar())
-    ids = ranked.select("rows", "refs", "counts",
-                        F.transform("words", lambda word: encode_word(word, F.col("ranks"))).alias("ids"))
+    ranks = rank_table(docs.sparkSession, read_ranks(rank_file))
+    shared = docs.sparkSession.sparkContext.broadcast(_sample_words(docs, text, pattern, ranks, sample_bytes))
+    cut = docs.mapInArrow(_word_blocks(text, pattern, block_bytes, shared),
+                          "rows binary, refs binary, counts binary, words array<binary>")
+    ids = cut.withColumn("ranks", ranks.scalar()).select("rows", "refs", "counts", _encoded_words())
     schema = common.with_fields(docs.schema, "token_ids binary", drop=[text])
-    return ids.mapInArrow(_text_ids(schema.names), schema)
+    return ids.mapInArrow(_text_ids(schema.names, shared), schema)
 
 
 def decode(encoded: DataFrame, rank_file: str, ids: str = "token_ids") -> DataFrame:
@@ -198,7 +259,7 @@ def decode(encoded: DataFrame, rank_file: str, ids: str = "token_ids") -> DataFr
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: token count and the digests of ids and decoded bytes."""
     ranks = common.tokenizer_path("byte_bpe_multi_50k.tiktoken")
-    encoded = encode(common.table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    encoded = common.saved(encode(common.table(spark, data_dir, "documents").select("doc_id", "text"), ranks), "token-ids")
     return decode(encoded, ranks).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
