@@ -95,7 +95,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", id_column:
         yield pa.RecordBatch.from_pydict({"weights": pa.array([weights.tobytes()], pa.binary())})
 
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64(id_column), text)
-    return np.frombuffer(ordered.mapInArrow(run, "weights binary").first()[0], np.float32)
+    learned = ordered.mapInArrow(run, "weights binary").first()
+    return np.zeros((1 << bits) + 1, np.float32) if learned is None else np.frombuffer(learned[0], np.float32)
 
 
 def score(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
