@@ -29,6 +29,8 @@ from ringlake.llm import common
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 8 << 20
+PART_WORDS = 1 << 17
+PART_BYTES = 1 << 20
 SAMPLE_BYTES = 32 << 20
 SAMPLE_PARTS = 96
 
@@ -189,13 +191,17 @@ def _text_ids(names: list[str], shared):
                 lengths, flat = np.concatenate((shared.value.lengths, lengths)), np.concatenate((shared.value.flat, flat))
                 starts = np.cumsum(lengths) - lengths
                 refs = np.frombuffer(block.column(1)[0].as_py(), np.int32)
-                words = np.cumsum(np.frombuffer(block.column(2)[0].as_py(), np.int64))
-                before = np.concatenate(([0], np.cumsum(lengths[refs])))
-                tokens = flat[common.gathered(starts[refs], lengths[refs])]
-                rows = pa.ipc.open_stream(block.column(0)[0].as_py()).read_all()
-                column = common.binaries(tokens, before[words])
-                whole = common.with_columns(rows, names, {"token_ids": column})
-                yield from whole.to_batches(max_chunksize=4096)
+                words = np.concatenate(([0], np.cumsum(np.frombuffer(block.column(2)[0].as_py(), np.int64))))
+                rows = pa.ipc.open_stream(block.column(0)[0].as_py()).read_all().combine_chunks()
+                at = 0
+                while at < len(words) - 1:
+                    end = max(at + 1, int(np.searchsorted(words, words[at] + PART_WORDS, "right")) - 1)
+                    part = refs[words[at]:words[end]]
+                    sizes = lengths[part]
+                    before = np.concatenate(([0], np.cumsum(sizes)))
+                    column = common.binaries(flat[common.gathered(starts[part], sizes)], before[words[at + 1:end + 1] - words[at]])
+                    yield from common.with_columns(rows.slice(at, end - at), names, {"token_ids": column}).to_batches()
+                    at = end
 
     return run
 
@@ -248,7 +254,7 @@ def decode(encoded: DataFrame, rank_file: str, ids: str = "token_ids") -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = pieces.__getitem__
-        for batch in batches:
+        for batch in common.by_bytes(batches, ids, PART_BYTES):
             values = batch.column(batch.schema.get_field_index(ids)).to_pylist()
             texts = [None if v is None else b"".join(map(piece, np.frombuffer(v, np.uint32).tolist())) for v in values]
             yield common.with_columns(batch, schema.names, {"decoded": pa.array(texts, pa.binary())})

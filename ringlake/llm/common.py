@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +50,8 @@ def texts_of(rows: pa.Table | pa.RecordBatch, name: str) -> list[str]:
 def by_bytes(batches: Iterable[pa.RecordBatch], name: str, most: int) -> Iterator[pa.RecordBatch]:
     """The batches cut so that each part's texts hold about `most` bytes; a longer text stands alone."""
     for batch in batches:
-        sizes = np.asarray(batch.column(batch.schema.get_field_index(name)).cast(pa.large_binary())
-                           .fill_null(b"").to_numpy(zero_copy_only=False), dtype=object)
-        ends = np.cumsum(np.fromiter(map(len, sizes), np.int64, len(sizes)))
+        sizes = pc.binary_length(batch.column(batch.schema.get_field_index(name))).fill_null(0)
+        ends = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)
         at = 0
         while at < len(ends):
             before = ends[at - 1] if at else 0
