@@ -8,6 +8,8 @@ is deterministic.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,20 +117,34 @@ def telemetry_report(df: DataFrame, top: int = 10) -> DataFrame:
     gid = {"eventType": 0b0111, "playerId": 0b1011, "zone": 0b1101, "character": 0b1110}
     parts = []
     total = grouped.where(F.col("_gid") == 0b1111).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("metric"))
-    parts.append(total.select(F.lit("total_events").alias("section"), F.lit(1).alias("position"),
-                              F.lit(None).cast("string").alias("label"), F.col("metric").cast("long")))
+    parts.append(total.select(F.lit("total_events").alias("section"), F.lit(None).cast("string").alias("label"),
+                              F.col("metric").cast("long")))
     for section, column, measure, _title in REPORT_SECTIONS[1:]:
         metric = {"count": "_rows", "currentScore": "_score", "ringsCollected": "_rings"}[measure]
         rows = grouped.where(F.col("_gid") == gid[column]).select(
             F.col(column).alias("label"), F.col(metric).cast("long").alias("metric"))
         if section == "top_players":
             rows = rows.orderBy(*_ranking("metric", "label")).limit(top)
-        ranked = rows.withColumn("position", F.row_number().over(Window.orderBy(*_ranking("metric", "label"))))
-        parts.append(ranked.select(F.lit(section).alias("section"), F.col("position").cast("int"), "label", "metric"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts.append(rows.select(F.lit(section).alias("section"), "label", "metric"))
+    return _positions(reduce(DataFrame.unionByName, parts))
+
+
+def _positions(rows: DataFrame) -> DataFrame:
+    """Add each row's position in its section.
+
+    Labels are free text from clients, so a section can be long: rows are
+    sorted into ranges, and each range counts on from the rows before it.
+    """
+    order = _ranking("metric", "label")
+    ranges = rows.repartitionByRange(F.col("section"), *order).withColumn("_range", F.spark_partition_id())
+    ranges = ranges.checkpoint(eager=True)
+    earlier = Window.partitionBy("section").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("section", "_range").agg(F.count(F.lit(1)).alias("_size"))
+    starts = sizes.select("section", "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("section", "_range").orderBy(*order))
+    # One row per section and range.
+    return ranges.withColumn("_at", inside).join(F.broadcast(starts), ["section", "_range"]).select(
+        "section", (F.col("_before") + F.col("_at")).cast("int").alias("position"), "label", "metric")
 
 
 def render_report(report: DataFrame) -> str:

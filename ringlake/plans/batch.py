@@ -22,6 +22,7 @@ from ringlake.operators import deliveries as D
 from ringlake.operators import logs as L
 from ringlake.operators import players as P
 from ringlake.operators import reports as R
+from ringlake.operators.totals import merge_days
 from ringlake.operators.validate import validate_events
 from ringlake.session import new_work_dir, use_ingress_json_rules
 from ringlake.sources.tables import compact_table, read_table, table_path
@@ -267,36 +268,17 @@ def late_event_profile(spark, data_dir, threshold_ms: int = 3_600_000):
     return P.late_event_profile(_parsed(spark, data_dir, with_log_time=True), threshold_ms)
 
 
-def incremental_player_totals(spark, data_dir, remerge_first: bool = True):
-    """Per-player totals maintained by merging daily batches of the log.
+def incremental_player_totals(spark, data_dir):
+    """Per-player totals maintained by merging the log's days into a table.
 
-    Parsed records are aggregated once per (UTC day of log_time, player) and
-    staged by day, so each daily batch is one row per player active that day.
-    Each day is upserted into the totals table; every version is a new folder
-    named after the day it merged, so committing a version also records the
-    merge, and the folder names are the registry of merged batches.  A day
-    already recorded is skipped, so merging a batch twice changes nothing; by
-    default the first day is offered a second time to show it.
+    The first day is offered again afterwards, which changes nothing.
     """
-    root = new_work_dir(spark, "player-totals")
-    staged = f"{root}/batches"
-    parsed = _parsed(spark, data_dir, with_log_time=True).withColumn("batch_day", times.utc_day("log_time"))
-    P.player_totals(parsed, ["batch_day"]).write.partitionBy("batch_day").parquet(staged)
-    batches = spark.read.parquet(staged)
-    days = sorted(r["batch_day"] for r in batches.select("batch_day").distinct().collect())
-    merged: list = []
-    current = spark.createDataFrame([], TOTALS_SCHEMA)
-    for day in days + (days[:1] if remerge_first else []):
-        if day in merged:
-            continue
-        path = f"{root}/totals/version={len(merged) + 1:06d}_{day.isoformat()}"
-        P.merge_player_totals(current, batches.where(F.col("batch_day") == F.lit(day))).write.parquet(path)
-        current = spark.read.schema(TOTALS_SCHEMA).parquet(path)
-        merged.append(day)
-    return current
-
-
-TOTALS_SCHEMA = "playerId string, events long, rings long, best_score int, last_log_time timestamp"
+    table = f"{new_work_dir(spark, 'player-totals')}/totals"
+    parsed = _parsed(spark, data_dir, with_log_time=True)
+    merge_days(parsed, table)
+    day = times.utc_day("log_time")
+    first = parsed.agg(F.min(day)).first()[0]
+    return merge_days(parsed.where(day == F.lit(first)), table)
 
 
 # ---- ingress posts ----------------------------------------------------------------------------

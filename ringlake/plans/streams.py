@@ -72,15 +72,10 @@ def stream_validate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drain_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per micro-batch of the archive drain: posts read (observed in the query's
-    progress while it runs), and events and bytes written to the archive."""
+    """Per micro-batch of the archive drain: posts read, and events and bytes written to the archive."""
     use_ingress_json_rules(spark)
     root = new_work_dir(spark, "stream-drain")
-    q = run_to_end(DR.drain_backlog(spark, table_path(data_dir, "ingress_posts"), f"{root}/archive",
-                                    f"{root}/stats", f"{root}/checkpoint"))
-    # One row per micro-batch of this run.
-    observed = spark.createDataFrame(DR.progress_metrics(q), "batch_id long, posts long, body_bytes long")
-    stats = spark.read.parquet(f"{root}/stats").where(F.col("batch").isNotNull()).select(
-        "batch_id", "events", "bytes", "kb")
-    return stats.join(F.broadcast(observed), "batch_id", "left").select(
+    run_to_end(DR.drain_backlog(spark, table_path(data_dir, "ingress_posts"), f"{root}/archive",
+                                f"{root}/stats", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/stats").where(F.col("batch").isNotNull()).select(
         "batch_id", "posts", "events", "bytes", "kb")

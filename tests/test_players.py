@@ -7,6 +7,7 @@ import pytest
 
 import brute
 from ringlake.operators import players as P
+from ringlake.operators.totals import merge_days, read_totals
 from ringlake.plans import batch
 
 
@@ -112,6 +113,21 @@ def test_incremental_totals_equal_one_pass(spark, case):
     assert got == want
 
 
+def test_totals_table_outlives_a_session(spark, tmp_path):
+    # Made-up records of three days.
+    rows = [("a", 1, 5, dt.datetime(2024, 1, 1, 1)), ("a", None, 9, dt.datetime(2024, 1, 2, 1)),
+            ("b", 2, None, dt.datetime(2024, 1, 2, 2)), ("a", 3, 7, dt.datetime(2024, 1, 3, 1))]
+    schema = "playerId string, ringsCollected int, currentScore int, log_time timestamp"
+    table = f"{tmp_path}/totals"
+    merge_days(spark.createDataFrame(rows[:1], schema), table)
+    again = spark.newSession()
+    merge_days(again.createDataFrame(rows[:3], schema), table)
+    merge_days(again.createDataFrame(rows, schema), table)
+    merge_days(spark.createDataFrame(rows, schema), table)
+    got = {r.playerId: (r.events, r.rings, r.best_score) for r in read_totals(spark, table).collect()}
+    assert got == {"a": (3, 4, 9), "b": (1, 2, None)}
+
+
 def test_cumulative_score_is_summed(spark):
     # A made-up player with rings 1, 2, 3 in that order.
     df = spark.createDataFrame([("p", "2026-03-02T00:00:0%dZ" % i, r, s, i, i)

@@ -1,18 +1,22 @@
 """Streaming jobs equal their batch definitions, across restarts."""
 
+import datetime as dt
+import json
 import tempfile
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from ringlake.operators import archive as A
 from ringlake.operators import logs as L
 from ringlake.operators import reports as R
 from ringlake.operators.validate import validate_events
 from ringlake.plans import batch, streams
 from ringlake.session import use_ingress_json_rules
+from ringlake.sources.archive import read_archive
 from ringlake.streaming import drain as DR
 from ringlake.streaming import stateful as S
-from ringlake.streaming.ingest import ingest_stream, rows_written, run_to_end
+from ringlake.streaming.ingest import ingest_stream, run_to_end
 
 
 def _fresh():
@@ -23,6 +27,11 @@ def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
+def _rows_read(query):
+    """Rows read by a query of few batches."""
+    return sum(p["numInputRows"] for p in query.recentProgress)
+
+
 def test_ingest_equals_batch_parse(spark, sf001):
     got = streams.ingest_log_to_table(spark, sf001)
     want = batch.parse_log_records(spark, sf001).drop("partition", "offset")
@@ -42,10 +51,10 @@ def test_restart_neither_loses_nor_repeats(spark, sf001):
     parts[2].write.parquet(landing, mode="append")
     run_to_end(ingest_stream(spark, landing, table, ck, max_files_per_trigger=1))
     q3 = run_to_end(ingest_stream(spark, landing, table, ck))
-    assert rows_written(q3) == 0
+    assert _rows_read(q3) == 0
     want = L.parse_log_records(log).drop("partition", "offset")
     assert _rows(spark.read.parquet(table)) == _rows(want)
-    assert rows_written(q1) == parts[0].count()
+    assert _rows_read(q1) == parts[0].count()
 
 
 def test_running_score_state_survives_restart(spark, sf001):
@@ -117,7 +126,7 @@ def test_backlog_drain_archives_each_accepted_post_once(spark, sf001):
     posts.where("post_id % 3 != 0").write.parquet(landing, mode="append")
     run_to_end(DR.drain_backlog(spark, landing, *args))
     again = run_to_end(DR.drain_backlog(spark, landing, *args))
-    assert rows_written(again) == 0
+    assert _rows_read(again) == 0
     totals = DR.archive_totals(spark, f"{root}/archive").first()
     accepted = validate_events(posts).where("verdict = 'accepted'")
     assert totals.archived_lines == accepted.count()
@@ -135,6 +144,41 @@ def test_archive_stream_equals_batch_load(spark, sf001):
     assert _rows(S.all_batches(spark, f"{root}/table")) == _rows(batch.load_archive_to_table(spark, sf001))
 
 
+def test_archive_stream_follows_the_drain(spark, sf001):
+    use_ingress_json_rules(spark)
+    posts = spark.read.parquet(f"{sf001}/ingress_posts.parquet")
+    root = _fresh()
+    for part in range(2):
+        posts.where(F.col("post_id") % 2 == part).write.parquet(f"{root}/landing", mode="append")
+        run_to_end(DR.drain_backlog(spark, f"{root}/landing", f"{root}/archive", f"{root}/stats", f"{root}/ck"))
+        run_to_end(DR.stream_archive_to_table(spark, f"{root}/archive", f"{root}/table", f"{root}/q", f"{root}/ck2",
+                                              fmt="text"))
+    want = A.loaded_events(A.classify_lines(read_archive(spark, f"{root}/archive")))
+    got = S.all_batches(spark, f"{root}/table")
+    assert got.select("drain_id").distinct().count() == 2
+    assert _rows(got) == _rows(want)
+
+
+def test_running_score_writes_the_players_of_a_batch(spark, monkeypatch):
+    monkeypatch.setattr(S, "FULL_STATE_EVERY", 3)
+    root = _fresh()
+    write = S.running_score_writer(f"{root}/out", f"{root}/state")
+    sizes, offset = [], 0
+    # Made-up events: batch 0 holds all players, later ones a single player each.
+    for n, players in enumerate([["a", "b", "c"], ["a"], ["b"], ["b"], ["a"]]):
+        rows = []
+        for p in players:
+            value = json.dumps({"playerId": p, "timestamp": "2024-01-01T00:00:00Z", "gameTitle": "g", "character": "c",
+                                "zone": "z", "ringsCollected": 1, "currentScore": 1, "eventType": "e"})
+            rows.append((p.encode(), value.encode(), 0, offset, dt.datetime(2024, 1, 1, 0, n)))
+            offset += 1
+        write(spark.createDataFrame(rows, "key binary, value binary, partition int, offset long, log_time timestamp"), n)
+        sizes.append(spark.read.parquet(S._version(f"{root}/state", n)).count())
+    assert sizes == [3, 1, 1, 3, 1]
+    got = [(r.playerId, r.running_score) for r in S.all_batches(spark, f"{root}/out").orderBy("offset").collect()]
+    assert got == [("a", 10), ("b", 10), ("c", 10), ("a", 20), ("b", 20), ("b", 30), ("a", 30)]
+
+
 def test_watermarked_windows_are_a_subset_of_batch_windows(spark, sf001):
     got = _rows(streams.stream_player_window_totals(spark, sf001))
     parsed = batch.parse_log_records(spark, sf001)
