@@ -139,16 +139,25 @@ def _compared(ids: list, texts: list[str], following: list[str]) -> list[list]:
             likeness(own, new).tolist(), likeness(own, after).tolist()]
 
 
+def _in_ranges(rows: DataFrame, parts: int) -> DataFrame:
+    """rows (id, text) in ranges of descending id, each sorted; rows of one id lie in the order of their texts' hashes.
+
+    Spark samples the values that it cuts ranges by and holds them on the
+    driver, so no text is among them.
+    """
+    order = [F.col("id").desc_nulls_last(), F.xxhash64("text")]
+    return rows.repartitionByRange(parts, *order).sortWithinPartitions(*order, "text")
+
+
 def compare_with_next(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                       range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Fingerprint each text, its edited text and the next one, in descending order of id (first after last).
 
     A null text counts as empty; a null id comes last.  One shuffle lays out
-    ranges of ids, whose first and last texts are then joined up.
+    ranges of ids; the last text of each then meets the first one of the next range.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    order = [F.col("id").desc_nulls_last(), F.col("text")]
-    ranged = rows.repartitionByRange(common.blocks(docs, text, range_bytes), *order).sortWithinPartitions(*order)
+    ranged = _in_ranges(rows, common.blocks(docs, text, range_bytes))
     types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(), pa.int32(), pa.string(), pa.string()]
     names = [f.split()[0] for f in _ROWS.split(", ")] + ["part", "head", "tail"]
 
@@ -169,11 +178,13 @@ def compare_with_next(docs: DataFrame, id_column: str = "doc_id", text: str = "t
             yield batch_of([ids, [0], *[[None]] * 5, [TaskContext.get().partitionId()], [head], texts])
 
     found = common.saved(ranged.mapInArrow(run, f"{_ROWS}, part int, head string, tail string"), "piecewise")
-    ends = found.where("part is not null").select("doc_id", "part", "head", "tail")
+    ends = found.where("part is not null")
+    # Only the numbers of the ranges meet in one task.
     everywhere = Window.orderBy("part")
-    joined = ends.select("doc_id", "tail", F.coalesce(
-        F.lead("head").over(everywhere),
-        F.first("head").over(everywhere.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("head"))
+    following = ends.select("part", F.lead("part").over(everywhere).alias("after"), F.first("part").over(everywhere).alias("least"))
+    following = following.select("part", F.coalesce("after", "least").alias("next"))
+    joined = (ends.select("doc_id", "tail", "part").join(following, "part")
+              .join(ends.select(F.col("part").alias("next"), "head"), "next").select("doc_id", "tail", "head"))
 
     def last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

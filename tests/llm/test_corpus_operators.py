@@ -3,10 +3,12 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ringlake.llm import (byte_pairs, common, mixing, piecewise, quality, repeated_text, simhash, token_counts,
                           token_files, top_k, warc)
@@ -161,6 +163,26 @@ def test_piecewise_fingerprints_follow_edits():
     assert piecewise.edited("abcde", "xyz") == "abcxy" and piecewise.edited("abcdef", "x") == "abcx"
 
 
+def test_ranges_are_cut_without_texts(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id long, text string")
+    plan = piecewise._in_ranges(rows, 2)._jdf.queryExecution().executedPlan().toString()
+    cut_by = re.search(r"rangepartitioning\((.*)", plan)[1]
+    assert "id#" in cut_by and "text#" not in re.sub(r"xxhash64\(text#\d+, 42\)", "", cut_by)
+
+
+@pytest.mark.parametrize("range_bytes", [300, 1 << 20])
+def test_each_text_meets_the_next_one_across_ranges(spark, range_bytes):
+    draw = random.Random(8)
+    rows = [(i // 2 if i < 20 else i, " ".join(str(draw.randrange(10**6)) for _ in range(20))) for i in range(40)] + [(None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ordered = docs.orderBy(F.col("doc_id").desc_nulls_last(), F.xxhash64(F.coalesce("text", F.lit("")))).collect()
+    texts = [r.text or "" for r in ordered]
+    changed = [piecewise.edited(t, n) for t, n in zip(texts, texts[1:] + texts[:1])]
+    expected = Counter((r.doc_id, hashlib.sha256(c.encode()).hexdigest()) for r, c in zip(ordered, changed))
+    got = piecewise.compare_with_next(docs, range_bytes=range_bytes).collect()
+    assert Counter((r.doc_id, r.edited_sha256) for r in got) == expected
+
+
 @needs_tokenizers
 def test_byte_pairs_equal_the_public_library(docs, no_docs):
     import tiktoken
