@@ -74,8 +74,26 @@ def _matrix(signatures: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined, np.uint8).reshape(-1, SIGNATURE), np.fromiter(map(len, signatures), np.int64, len(signatures))
 
 
+def _share_run(a: np.ndarray, b: np.ndarray, run: int) -> np.ndarray:
+    """Which pairs of signatures have `run` characters in a row in common."""
+    runs = []
+    for side, chars in enumerate((a, b)):
+        code = np.zeros((len(a), SIGNATURE - run + 1), np.uint64)
+        whole = np.ones(code.shape, bool)
+        for i in range(run):
+            part = chars[:, i:i + code.shape[1]]
+            code, whole = code * np.uint64(256) + part, whole & (part > 0)
+        runs.append(np.where(whole, code * np.uint64(2) + np.uint64(side), np.uint64(side << 50)))
+    ordered = np.sort(np.concatenate(runs, axis=1), axis=1)
+    return ((np.diff(ordered, axis=1) == 1) & (ordered[:, :-1] % 2 == 0)).any(axis=1)
+
+
 def _signature_likeness(left: list[bytes], right: list[bytes]) -> np.ndarray:
-    """1 minus the edit distance (insertions and deletions) over both lengths; 0 without a common run."""
+    """1 minus the edit distance (insertions and deletions) over both lengths; 0 without a common run.
+
+    The run has COMMON_RUN characters, or a quarter of the shorter signature if
+    that is less: half of a short text has too few pieces for a longer one.
+    """
     (a, long_a), (b, long_b) = _matrix(left), _matrix(right)
     state = np.full(len(a), ~np.uint64(0))
     for i in range(int(long_b.max(initial=0))):
@@ -84,16 +102,12 @@ def _signature_likeness(left: list[bytes], right: list[bytes]) -> np.ndarray:
         state = (state + hits) | (state - hits)
     shared = np.bitwise_count(~state)
     likeness = 2.0 * shared / np.maximum(long_a + long_b, 1)
-    runs = []
-    for side, chars in enumerate((a, b)):
-        code = np.zeros((len(a), SIGNATURE - COMMON_RUN + 1), np.uint64)
-        whole = np.ones(code.shape, bool)
-        for i in range(COMMON_RUN):
-            part = chars[:, i:i + code.shape[1]]
-            code, whole = code * np.uint64(256) + part, whole & (part > 0)
-        runs.append(np.where(whole, code * np.uint64(2) + np.uint64(side), np.uint64(side << 50)))
-    ordered = np.sort(np.concatenate(runs, axis=1), axis=1)
-    meet = ((np.diff(ordered, axis=1) == 1) & (ordered[:, :-1] % 2 == 0)).any(axis=1)
+    needed = np.minimum(np.minimum(long_a, long_b) // 4, COMMON_RUN)
+    # A run of one is there whenever the likeness is not 0.
+    meet = np.ones(len(a), bool)
+    for run in range(2, COMMON_RUN + 1):
+        at = np.flatnonzero(needed == run)
+        meet[at] = _share_run(a[at], b[at], run)
     equal = (a == b).all(axis=1)
     return np.where(equal, 1.0, np.where(meet, likeness, 0.0))
 

@@ -163,6 +163,15 @@ def test_piecewise_fingerprints_follow_edits():
     assert piecewise.edited("abcde", "xyz") == "abcxy" and piecewise.edited("abcdef", "x") == "abcx"
 
 
+def test_short_texts_are_like_their_half_replaced_ones():
+    draw = random.Random(9)
+    texts = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=40)) for _ in range(400)]
+    own = piecewise.fingerprints(texts)
+    changed = piecewise.fingerprints([piecewise.edited(t, n) for t, n in zip(texts, texts[1:] + texts[:1])])
+    near, apart = piecewise.likeness(own, changed), piecewise.likeness(own, own[1:] + own[:1])
+    assert (near > 0).mean() > 0.9 and near.mean() > 3 * apart.mean()
+
+
 def test_ranges_are_cut_without_texts(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "id long, text string")
     plan = piecewise._in_ranges(rows, 2)._jdf.queryExecution().executedPlan().toString()
