@@ -21,9 +21,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    others = simhash.near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates: one with the smallest id, also where rows share ids or have none."""
+    rows = common.numbered(docs, "_row")
+    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row").alias("key"), "text")
+    others = simhash.near_duplicates(keyed, "key").where("component_id._row <> key._row").select("key._row")
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

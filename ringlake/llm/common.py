@@ -28,6 +28,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """df with a number of its own for each row.  It is written once, so every later read sees the same numbers."""
+    return saved(df.withColumn(name, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def with_fields(schema: T.StructType, fields: str, drop: Iterable[str] = ()) -> T.StructType:
     """schema without the dropped columns, followed by fields; a column of the same name is replaced."""
     added = T.StructType.fromDDL(fields)

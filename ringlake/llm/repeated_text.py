@@ -290,17 +290,19 @@ def _cut_rows(length: int, names: list[str], text: str, as_text: bool):
     return run
 
 
-def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = LENGTH,
-                    most_contexts: int = MOST_CONTEXTS, as_text: bool = False) -> DataFrame:
+def remove_repeated(docs: DataFrame, text: str = "text", length: int = LENGTH, most_contexts: int = MOST_CONTEXTS,
+                    as_text: bool = False) -> DataFrame:
     """docs with its text column replaced by kept (binary: what remains of the text's UTF-8 bytes), n_removed
     and n_spans (maximal removed runs).  With as_text, the text column itself holds what remains, without
     characters of which only a part does.
 
     Strings never reach from one text into another, and are judged on the input.
-    A null text counts as empty.  Ids must name rows; rows that share an id, or
-    have none, keep their text whole.  Texts shorter than `length` stay as they are.
+    A null text counts as empty.  Every row is a text of its own, whatever its
+    other columns hold, so equal rows lose all that they share.  Texts shorter
+    than `length` stay as they are.
     """
-    rows = docs.select(F.col(id_column).alias("row"), F.col(text).alias("text"))
+    keyed = common.numbered(docs, "_row")
+    rows = keyed.select(F.col("_row").alias("row"), F.col(text).alias("text"))
     found = rows.mapInArrow(_anchor_rows(length), T.StructType.fromDDL("anchor long, context long").add(rows.schema["row"])
                             .add("place", "integer").add("seen", "boolean").add("salt", "integer"))
     repeated = common.saved(_repeated_anchors(found), "repeated-anchors")
@@ -319,7 +321,7 @@ def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     several = partial.join(whole.select("anchor", "context"), ["anchor", "context"], "left_anti")
     marks = repeated.join(whole.unionByName(several), ["anchor", "context"]).groupBy("row").agg(
         F.collect_list(F.struct("place", "windows")).alias("_marks"))
-    marked = docs.join(marks.withColumnRenamed("row", "_row"), F.col(id_column) == F.col("_row"), "left").drop("_row")
+    marked = keyed.join(marks.withColumnRenamed("row", "_row"), "_row", "left").drop("_row")
     left = f"`{text}` string" if as_text else "kept binary"
     schema = common.with_fields(docs.schema, f"{left}, n_removed long, n_spans long", drop=[text])
     return marked.mapInArrow(_cut_rows(length, schema.names, text, as_text), schema)

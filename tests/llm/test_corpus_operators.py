@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ringlake.llm import (byte_pairs, common, mixing, piecewise, quality, repeated_text, simhash, token_counts,
                           token_files, top_k, warc)
 from ringlake.llm.suffix_array import suffix_array
@@ -60,6 +61,26 @@ def test_repeated_passages_equal_brute_force(docs, no_docs, most_contexts):
     assert repeated_text.remove_repeated(no_docs).count() == 0
 
 
+def test_repeated_rows_and_ids_are_texts_of_their_own(spark):
+    draw = random.Random(4)
+    one, two, shared = ("".join(draw.choices("abcdefgh ", k=n)) for n in (500, 600, 300))
+    rows = [(1, one), (1, shared + two), (2, shared), (3, two[:150]), (4, two[300:]), (4, two[300:]), (None, one[:250])]
+    got = repeated_text.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string"), as_text=True).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted(
+        [(1, one[250:]), (1, two[:300]), (2, ""), (3, two[:150]), (4, ""), (4, ""), (0, "")])
+
+
+def test_one_row_of_each_near_duplicate_group_is_kept(spark):
+    draw = random.Random(12)
+    one, two, three, four = (" ".join(str(draw.randrange(10**6)) for _ in range(60)) for _ in range(4))
+    rows = [(7, one), (7, one), (7, one), (9, one), (7, two), (8, three), (None, three), (None, four), (None, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(7, one), (7, two), (8, three), (None, four)])
+    cleaned = corpus_pipeline.remove_repeated_passages(spark, kept.withColumn("n_chars", F.length("text").cast("long")), "")
+    assert Counter(r.text for r in cleaned.collect()) == Counter([one, two, three, four])
+
+
 def test_near_duplicate_groups_equal_brute_force(docs, no_docs):
     prints = {i: simhash.text_fingerprint(t or "") % (1 << 64) for i, t in enumerate(_texts())}
     group = {i: i for i in prints}
