@@ -40,8 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace texts by their token ids."""
-    return byte_pairs.encode(docs, common.tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+    """Replace texts by their token ids, with the digests of the text and of what its ids decode to."""
+    ranks = common.tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    texts = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    encoded = common.saved(byte_pairs.encode(texts, ranks), "token-ids")
+    return byte_pairs.decode(encoded, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [

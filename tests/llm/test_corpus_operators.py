@@ -227,6 +227,14 @@ def test_byte_pairs_equal_the_public_library(docs, no_docs):
     assert byte_pairs.encode(no_docs, ranks).count() == 0
 
 
+@needs_tokenizers
+def test_pipeline_decodes_its_token_ids(spark, docs):
+    texts = _texts()
+    for r in corpus_pipeline.encode_texts(spark, docs, "").collect():
+        assert r.decoded_sha256 == r.text_sha256 == hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest()
+        assert (len(r.token_ids) > 0) == bool(texts[r.doc_id])
+
+
 @needs_tokenizers
 def test_counts_and_token_files_equal_the_public_library(docs, no_docs):
     from tokenizers import Tokenizer
