@@ -1,7 +1,7 @@
 """A per-player totals table that outlives the runs that merge new days into it.
 
 The table folder holds one folder of totals per merge, and `merges`, the record
-of which days each merge added and where its totals are.  A merge counts once
+of which day each merge added and where its totals are.  A merge counts once
 its record is written, so a run that fails before leaves the table as it was.
 """
 
@@ -18,6 +18,7 @@ from ringlake.operators import players as P
 
 TOTALS_SCHEMA = "playerId string, events long, rings long, best_score int, last_log_time timestamp"
 MERGES_SCHEMA = "version long, batch_day date, totals string"
+DAY_PARTS = 64
 
 
 def read_merges(spark: SparkSession, table: str) -> DataFrame:
@@ -39,11 +40,12 @@ def read_totals(spark: SparkSession, table: str) -> DataFrame:
 
 
 def merge_days(records: DataFrame, table: str) -> DataFrame:
-    """Upsert the UTC days of log_time that the table does not hold yet; return the new totals.
+    """Upsert the UTC days of log_time that the table does not hold yet, one after the other; return the new totals.
 
     Days merged before are skipped, so offering a day again changes nothing;
-    offer a day once it is complete.  All new days enter in one upsert.  One
-    merge into a table may run at a time.
+    offer a day once it is complete.  Each day is an upsert and a merge of its
+    own, so a run that fails keeps the days before.  One run may merge into a
+    table at a time.
     """
     spark = records.sparkSession
     merges = read_merges(spark, table)
@@ -52,15 +54,18 @@ def merge_days(records: DataFrame, table: str) -> DataFrame:
     new = records.withColumn("batch_day", times.utc_day("log_time")).join(
         known, F.col("batch_day").eqNullSafe(F.col("_day")), "left_anti")
     name = uuid.uuid4().hex[:12]
-    P.player_totals(new, ["batch_day"]).write.parquet(f"{table}/days-{name}")
-    days = spark.read.parquet(f"{table}/days-{name}")
-    if days.isEmpty():
-        return read_totals(spark, table)
-    batch = days.groupBy("playerId").agg(
-        F.sum("events").alias("events"), F.sum("rings").alias("rings"), F.max("best_score").alias("best_score"),
-        F.max("last_log_time").alias("last_log_time"))
-    P.merge_player_totals(read_totals(spark, table), batch).write.parquet(f"{table}/totals-{name}")
-    version = (merges.agg(F.max("version")).first()[0] or 0) + 1
-    days.select(F.lit(version).cast("long").alias("version"), "batch_day", F.lit(f"totals-{name}").alias("totals")) \
-        .distinct().coalesce(1).write.mode("append").parquet(f"{table}/merges")
-    return read_totals(spark, table)
+    # Each day's batch is in files of its own, so that its merge reads no other.
+    batches = P.player_totals(new, ["batch_day"])
+    batches.repartition("batch_day", F.pmod(F.xxhash64("playerId"), F.lit(DAY_PARTS))) \
+        .write.partitionBy("batch_day").parquet(f"{table}/days-{name}")
+    days = spark.read.schema(f"{TOTALS_SCHEMA}, batch_day date").parquet(f"{table}/days-{name}")
+    version = merges.agg(F.max("version")).first()[0] or 0
+    totals = read_totals(spark, table)
+    for (day,) in days.select("batch_day").distinct().orderBy("batch_day").collect():
+        version += 1
+        merged = f"totals-{name}-{version}"
+        batch = days.where(F.col("batch_day").eqNullSafe(F.lit(day).cast("date")))
+        P.merge_player_totals(totals, batch).write.parquet(f"{table}/{merged}")
+        spark.createDataFrame([(version, day, merged)], MERGES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table}/merges")
+        totals = spark.read.schema(TOTALS_SCHEMA).parquet(f"{table}/{merged}")
+    return totals

@@ -7,7 +7,7 @@ import pytest
 
 import brute
 from ringlake.operators import players as P
-from ringlake.operators.totals import merge_days, read_totals
+from ringlake.operators.totals import merge_days, read_merges, read_totals
 from ringlake.plans import batch
 
 
@@ -128,6 +128,17 @@ def test_totals_table_outlives_a_session(spark, tmp_path):
     assert got == {"a": (3, 4, 9), "b": (1, 2, None)}
 
 
+def test_each_day_is_merged_into_the_totals_before_it(spark, tmp_path):
+    # Made-up records of three days, not in order.
+    rows = [("a", 3, 7, dt.datetime(2024, 1, 3, 1)), ("a", 1, 5, dt.datetime(2024, 1, 1, 1)), ("b", 2, None, dt.datetime(2024, 1, 2, 2))]
+    table = f"{tmp_path}/totals"
+    merge_days(spark.createDataFrame(rows, "playerId string, ringsCollected int, currentScore int, log_time timestamp"), table)
+    merges = read_merges(spark, table).orderBy("version").collect()
+    assert [m.batch_day.day for m in merges] == [1, 2, 3]
+    after = [{r.playerId: r.events for r in spark.read.parquet(f"{table}/{m.totals}").collect()} for m in merges]
+    assert after == [{"a": 1}, {"a": 1, "b": 1}, {"a": 2, "b": 1}]
+
+
 def test_cumulative_score_is_summed(spark):
     # A made-up player with rings 1, 2, 3 in that order.
     df = spark.createDataFrame([("p", "2026-03-02T00:00:0%dZ" % i, r, s, i, i)
