@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import argparse
 
-from ringlake.operators.reports import render_report, telemetry_report
+from ringlake.operators.reports import print_report, telemetry_report
 from ringlake.session import build_session
 from ringlake.sources.tables import scan_table
 
@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(app_name=f"ringlake-{args.command}")
     if args.command == "report":
-        print(render_report(telemetry_report(scan_table(spark, args.table, args.format))))
+        print_report(telemetry_report(scan_table(spark, args.table, args.format)))
     elif args.command == "ingest":
         from ringlake.streaming.ingest import ingest_stream, run_to_end
         q = ingest_stream(spark, args.log, args.table, args.checkpoint, args.source_format, args.table_format,

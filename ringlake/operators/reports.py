@@ -8,6 +8,7 @@ is deterministic.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -147,18 +148,32 @@ def _positions(rows: DataFrame) -> DataFrame:
         "section", (F.col("_before") + F.col("_at")).cast("int").alias("position"), "label", "metric")
 
 
-def render_report(report: DataFrame) -> str:
-    """Text of the report: the total with thousands separators, then one titled table per section with all its rows."""
-    sections: dict[str, list] = {}
-    for row in report.orderBy("section", "position").toLocalIterator():
-        sections.setdefault(row["section"], []).append(row)
-    total = sections["total_events"][0]["metric"]
-    lines = [f"{total:,} events"]
+def report_lines(report: DataFrame) -> Iterator[str]:
+    """Lines of the report: the total with thousands separators, then one titled table per section with all its rows.
+
+    Sections can be long, so rows are read in order while lines are taken.
+    """
+    place = F.array_position(F.array(*(F.lit(section[0]) for section in REPORT_SECTIONS)), F.col("section"))
+    rows = iter(report.orderBy(place, "position").toLocalIterator())
+    yield f"{next(rows)['metric']:,} events"
+    row = next(rows, None)
     for section, column, _measure, title in REPORT_SECTIONS[1:]:
-        lines += ["", title, f"{'metric':>16}  {column}"]
-        lines += [f"{'-' if r['metric'] is None else format(r['metric'], ','):>16}  {'(none)' if r['label'] is None else r['label']}"
-                  for r in sections.get(section, [])]
-    return "\n".join(lines)
+        yield from ("", title, f"{'metric':>16}  {column}")
+        while row is not None and row["section"] == section:
+            metric = "-" if row["metric"] is None else format(row["metric"], ",")
+            yield f"{metric:>16}  {'(none)' if row['label'] is None else row['label']}"
+            row = next(rows, None)
+
+
+def render_report(report: DataFrame) -> str:
+    """The whole text of a report that fits in memory."""
+    return "\n".join(report_lines(report))
+
+
+def print_report(report: DataFrame) -> None:
+    """Print the report line by line."""
+    for line in report_lines(report):
+        print(line)
 
 
 def zone_event_type_rollup(df: DataFrame) -> DataFrame:

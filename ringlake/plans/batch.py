@@ -73,8 +73,10 @@ def rings_by_character(spark, data_dir):
 
 
 def daily_telemetry_report(spark, data_dir):
-    """The daily report (total, by type, top players, per zone, per character) from one scan."""
-    return R.telemetry_report(_events(spark, data_dir))
+    """Print the daily report (total, by type, top players, per zone, per character) and return it, from one scan."""
+    report = R.telemetry_report(_events(spark, data_dir))
+    R.print_report(report)
+    return report
 
 
 def zone_event_type_rollup(spark, data_dir):
