@@ -29,7 +29,7 @@ TOP = 50
 # Queries are answered in groups whose texts hold about so many bytes.
 QUERY_BYTES = 1 << 20
 BATCH_BYTES = 1 << 20
-SEGMENT_DOCS = 8192
+SEGMENT_DOCS = 4096
 BLOCK_DOCS = 512
 SKETCH_SIZE = 16
 
@@ -170,13 +170,13 @@ def build_segment(doc_ids: np.ndarray, documents: Lists, terms: int, block_docs:
         most = np.zeros(count * terms, np.int32)
         np.maximum.at(most, np.repeat(block, held) * terms + documents.values[places], documents.more[places])
         used = np.flatnonzero(most)
-        summary_of.append(used // terms + len(ends) - 1)
-        summary_term.append(used % terms)
+        summary_of.append((used // terms + len(ends) - 1).astype(np.int32))
+        summary_term.append((used % terms).astype(np.int32))
         summary_most.append(most[used])
-        members.append(holders)
+        members.append(holders.astype(np.int32))
         ends += (ends[-1] + np.searchsorted(block, np.arange(count), "right")).tolist()
         blocks_of_term[term] = count
-    joined = [np.concatenate([np.zeros(0, np.int64), *x]).astype(np.int32) for x in (members, summary_of, summary_term, summary_most)]
+    joined = [np.concatenate([np.zeros(0, np.int32), *x], dtype=np.int32) for x in (members, summary_of, summary_term, summary_most)]
     return Segment(doc_ids, documents, np.cumsum(blocks_of_term), Lists(np.array(ends[1:], np.int64), joined[0], joined[0][:0]),
                    _grouped(joined[2], terms, joined[1], joined[3]))
 
