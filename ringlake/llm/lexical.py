@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringlake.llm import common
+from ringlake.session import new_work_dir
 
 TOP = 50
 # Queries are answered in groups whose texts hold about so many bytes.
@@ -226,15 +227,17 @@ def search_segment(segment: Segment, terms: np.ndarray, weights: np.ndarray, bes
     return best
 
 
-def build_index(counted: DataFrame, terms: int, documents: int, all_terms: int, segment_docs: int = SEGMENT_DOCS) -> DataFrame:
-    """One row per segment of the documents that count_terms has counted."""
+def write_index(counted: DataFrame, terms: int, documents: int, all_terms: int, segment_docs: int = SEGMENT_DOCS) -> DataFrame:
+    """Write the documents that count_terms has counted as files of one segment each; returns the files' addresses."""
+    folder = f"{new_work_dir(counted.sparkSession, 'lexical-index')}/segments"
+
     def segment(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows)
         held = np.array([len(t) // 4 for t in table["terms"].to_pylist()], np.int64)
         times = _flat(table, "times").astype(np.int64)
         worth = impacts(times, np.repeat(table["length"].to_numpy(), held), documents, all_terms).astype(np.int32)
         built = build_segment(table["doc_id"].to_numpy(), Lists(np.cumsum(held), _flat(table, "terms"), worth), terms)
-        return pa.RecordBatch.from_pydict({"segment": pa.array([built.packed()], pa.binary())})
+        return pa.RecordBatch.from_pydict({"address": [common.write_file(folder, "segment", built.packed())]})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
@@ -248,7 +251,7 @@ def build_index(counted: DataFrame, terms: int, documents: int, all_terms: int,
         if rows:
             yield segment(rows)
 
-    return counted.mapInArrow(run, "segment binary")
+    return common.saved(counted.mapInArrow(run, "address string"), "lexical-segments")
 
 
 def search_index(index: DataFrame, queries: list[np.ndarray], weights: np.ndarray, top: int = TOP) -> DataFrame:
@@ -258,8 +261,9 @@ def search_index(index: DataFrame, queries: list[np.ndarray], weights: np.ndarra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [Best(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(asked.value)
         for batch in batches:
-            for data in batch.column(0):
-                segment = Segment.unpacked(data.as_py())
+            for address in batch.column(0).to_pylist():
+                with common.open_file(address) as file:
+                    segment = Segment.unpacked(file.read())
                 best = [search_segment(segment, terms, weights, found, top) for terms, found in zip(asked.value, best)]
         for at in range(0, len(best), 1024):
             part = best[at:at + 1024]
@@ -267,7 +271,7 @@ def search_index(index: DataFrame, queries: list[np.ndarray], weights: np.ndarra
             yield pa.RecordBatch.from_arrays([pa.array(numbers), *(pa.array(np.concatenate(c)) for c in (
                 [b.doc_ids for b in part], [b.scores for b in part]))], names=["query", "doc_id", "score"])
 
-    return index.mapInArrow(run, "query long, doc_id long, score long")
+    return common.spread(index).mapInArrow(run, "query long, doc_id long, score long")
 
 
 def _answers(docs: DataFrame, items: list, kind: str, id_column: str, text: str, top: int) -> DataFrame:
@@ -281,7 +285,7 @@ def _answers(docs: DataFrame, items: list, kind: str, id_column: str, text: str,
     counted = common.saved(count_terms(docs, terms, id_column, text), "counted-terms")
     totals = counted.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
     weights = np.array([term_weight(totals[0], n) for n in holding_counts(counted, len(terms)).tolist()], np.int64)
-    index = common.saved(build_index(counted, len(terms), totals[0], totals[1]), "lexical-index")
+    index = write_index(counted, len(terms), totals[0], totals[1])
     ids = spark.createDataFrame(list(enumerate(found)), f"query long, item_id {kind}")
     order = Window.partitionBy("query").orderBy(F.col("score").desc(), "doc_id")
     best = search_index(index, queries, weights, top).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
