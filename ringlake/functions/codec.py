@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ringlake.contract import EVENT_FIELDS, EVENT_SCHEMA, INGEST_REQUIRED, INTEGER_FIELDS
+from ringlake.contract import EVENT_FIELDS, EVENT_SCHEMA, INGEST_REQUIRED, INTEGER_FIELDS, STRING_FIELDS
 from ringlake.functions import json_rules as J
 from ringlake.session import use_ingress_json_rules
 
@@ -100,10 +100,31 @@ def _last_integer(text: Column, name: str) -> Column:
                   F.try_variant_get(value, "$", "int"))
 
 
+# A string field that holds a number with a fraction or an exponent.
+UNQUOTED = f'"({"|".join(STRING_FIELDS)})"[ \\t\\n\\r]*:[ \\t\\n\\r]*-?[0-9]+[.eE]'
+
+
+def _number_text(text: Column, name: str, parsed: Column) -> Column:
+    """The number that member `name` holds, as it is written; `parsed` if it holds anything else.
+
+    The typed parse writes such numbers its own way (1e3 as 1000.0).  Of several
+    members of that name, nested ones included, the last with the parsed value counts.
+    """
+    number = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    written = F.regexp_extract_all(text, F.lit(f'"{name}"[ \\t\\n\\r]*:[ \\t\\n\\r]*({number})'), F.lit(1))
+    equal = F.filter(written, lambda x: x.try_cast("double") == parsed.try_cast("double"))
+    quoted = J.is_json_string(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
+    return F.when((F.size(equal) > 0) & ~F.coalesce(quoted, F.lit(True)), F.try_element_at(equal, F.lit(-1))).otherwise(parsed)
+
+
 def event_columns(event: Column, text: Column) -> list[Column]:
-    """The eight fields of a parsed event; an integer member that `text` repeats has its last value."""
-    return [(F.when(_repeated_key(text, name), _last_integer(text, name)).otherwise(event[name])
-             if name in INTEGER_FIELDS else event[name]).alias(name) for name in EVENT_FIELDS]
+    """The eight fields of a parsed event.
+
+    An integer member that `text` repeats has its last value; a number in a string field is as `text` writes it.
+    """
+    unquoted = F.regexp_like(text, F.lit(UNQUOTED))
+    return [(F.when(_repeated_key(text, name), _last_integer(text, name)).otherwise(event[name]) if name in INTEGER_FIELDS
+             else F.when(unquoted, _number_text(text, name, event[name])).otherwise(event[name])).alias(name) for name in EVENT_FIELDS]
 
 
 def parse_records(log: DataFrame, keep: list[str] | None = None) -> DataFrame:

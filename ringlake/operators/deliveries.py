@@ -63,3 +63,20 @@ def acknowledged_vs_logged(deliveries: DataFrame, log: DataFrame) -> DataFrame:
     a = F.coalesce(F.col("acknowledged"), F.lit(0))
     b = F.coalesce(F.col("logged"), F.lit(0))
     return j.select("minute", a.alias("acknowledged"), b.alias("logged"), (a - b).alias("gap"))
+
+
+def traced_requests(deliveries: DataFrame, traced: DataFrame) -> DataFrame:
+    """Requests whose acknowledgement and log records disagree.
+
+    lost: acknowledged with 202, but no record.  repeated: acknowledged, and
+    several records.  unacknowledged: a record, but another status or none.
+    Records without a request, or of unknown requests, are ignored.
+    """
+    # Records are counted before the join, so each request meets one row at most.
+    records = traced.where(F.col("request_id").isNotNull()).groupBy("request_id").agg(F.count(F.lit(1)).alias("records"))
+    found = deliveries.join(records, "request_id", "left").withColumn("records", F.coalesce("records", F.lit(0)))
+    acknowledged = F.coalesce(F.col("status") == 202, F.lit(False))
+    outcome = (F.when(acknowledged & (F.col("records") == 0), "lost").when(acknowledged & (F.col("records") > 1), "repeated")
+               .when(~acknowledged & (F.col("records") > 0), "unacknowledged"))
+    return found.withColumn("outcome", outcome).where(F.col("outcome").isNotNull()).select(
+        "request_id", "round_id", "player_id", "status", "outcome", "records")

@@ -201,3 +201,24 @@ def merge_player_totals(current: DataFrame, batch: DataFrame) -> DataFrame:
         F.greatest("best_score", "b_best_score").alias("best_score"),
         F.greatest("last_log_time", "b_last_log_time").alias("last_log_time"),
     )
+
+
+def peak_concurrent(sessions: DataFrame, slice_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Per UTC day with a player online: the most players online at one instant, and the first such instant.
+
+    A player is online from session_start to session_end, both included.  The
+    number online changes where sessions start and end; it is summed up within
+    slices of time in parallel, and one row per slice carries it on.
+    """
+    start, end, day = F.unix_micros("session_start"), F.unix_micros("session_end"), 86_400 * times.MICROS_PER_SECOND
+    point = "array<struct<at: long, change: long, counts: boolean>>"
+    # The number online is largest where a session starts, or at a midnight that a session runs across.
+    midnights = F.when(F.floor(start / day) < F.floor(end / day), F.sequence(F.floor(start / day) + 1, F.floor(end / day)))
+    points = F.concat(
+        F.array(F.struct(start, F.lit(1), F.lit(True)), F.struct(end + 1, F.lit(-1), F.lit(False))).cast(point),
+        F.coalesce(F.transform(midnights, lambda d: F.struct(d * day, F.lit(0), F.lit(True))).cast(point), F.array().cast(point)))
+    changes = sessions.select(F.inline(points)).groupBy("at").agg(F.sum("change").alias("change"), F.max("counts").alias("counts"))
+    online = ordered.running_sum(changes, [], ["at"], F.col("change"), "online", F.floor(F.col("at") / (slice_seconds * times.MICROS_PER_SECOND)))
+    best = online.where("counts").groupBy(F.date_from_unix_date(F.floor(F.col("at") / day).cast("int")).alias("day")).agg(
+        F.max(F.struct("online", (-F.col("at")).alias("before"))).alias("best"))
+    return best.select("day", F.col("best.online").alias("peak"), F.timestamp_micros(-F.col("best.before")).alias("peak_at"))

@@ -20,7 +20,8 @@ def order_by_metric(df: DataFrame, metric: str, key: str) -> DataFrame:
     return df.orderBy(F.col(metric).desc_nulls_last(), F.col(key).asc_nulls_last())
 
 
-def _ranking(metric: str, key: str) -> list[Column]:
+def by_metric(metric: str, key: str) -> list[Column]:
+    """Largest metric first, nulls last; ties by key, null last."""
     return [F.col(metric).desc_nulls_last(), F.col(key).asc_nulls_last()]
 
 
@@ -66,8 +67,8 @@ def top_k(df: DataFrame, metric: str, key: str, k: int) -> DataFrame:
     `orderBy(...).limit(k)` plans as a top-k (TakeOrderedAndProject): each task
     keeps its k best rows, so no full sort or single-task gather of all rows.
     """
-    top = df.orderBy(*_ranking(metric, key)).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*_ranking(metric, key))))
+    top = df.orderBy(*by_metric(metric, key)).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*by_metric(metric, key))))
     return ranked.select(F.col("rank").cast("int"), key, metric)
 
 
@@ -125,27 +126,27 @@ def telemetry_report(df: DataFrame, top: int = 10) -> DataFrame:
         rows = grouped.where(F.col("_gid") == gid[column]).select(
             F.col(column).alias("label"), F.col(metric).cast("long").alias("metric"))
         if section == "top_players":
-            rows = rows.orderBy(*_ranking("metric", "label")).limit(top)
+            rows = rows.orderBy(*by_metric("metric", "label")).limit(top)
         parts.append(rows.select(F.lit(section).alias("section"), "label", "metric"))
-    return _positions(reduce(DataFrame.unionByName, parts))
+    return section_positions(reduce(DataFrame.unionByName, parts))
 
 
-def _positions(rows: DataFrame) -> DataFrame:
+def section_positions(rows: DataFrame, by: tuple[str, ...] = ("section",)) -> DataFrame:
     """Add each row's position in its section.
 
     Labels are free text from clients, so a section can be long: rows are
     sorted into ranges, and each range counts on from the rows before it.
     """
-    order = _ranking("metric", "label")
-    ranges = rows.repartitionByRange(F.col("section"), *order).withColumn("_range", F.spark_partition_id())
+    order = by_metric("metric", "label")
+    ranges = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     ranges = ranges.checkpoint(eager=True)
-    earlier = Window.partitionBy("section").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = ranges.groupBy("section", "_range").agg(F.count(F.lit(1)).alias("_size"))
-    starts = sizes.select("section", "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
-    inside = F.row_number().over(Window.partitionBy("section", "_range").orderBy(*order))
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_size"))
+    starts = sizes.select(*by, "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy(*by, "_range").orderBy(*order))
     # One row per section and range.
-    return ranges.withColumn("_at", inside).join(F.broadcast(starts), ["section", "_range"]).select(
-        "section", (F.col("_before") + F.col("_at")).cast("int").alias("position"), "label", "metric")
+    return ranges.withColumn("_at", inside).join(F.broadcast(starts), [*by, "_range"]).select(
+        *by, (F.col("_before") + F.col("_at")).cast("int").alias("position"), "label", "metric")
 
 
 def report_lines(report: DataFrame) -> Iterator[str]:

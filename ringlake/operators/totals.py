@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringlake.functions import times
 from ringlake.operators import players as P
+from ringlake.sources.versions import read_if_there
 
 TOTALS_SCHEMA = "playerId string, events long, rings long, best_score int, last_log_time timestamp"
 MERGES_SCHEMA = "version long, batch_day date, totals string"
@@ -23,12 +23,7 @@ DAY_PARTS = 64
 
 def read_merges(spark: SparkSession, table: str) -> DataFrame:
     """The days merged so far, one row each; none before the first merge."""
-    try:
-        return spark.read.schema(MERGES_SCHEMA).parquet(f"{table}/merges")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], MERGES_SCHEMA)
+    return read_if_there(spark, f"{table}/merges", MERGES_SCHEMA)
 
 
 def read_totals(spark: SparkSession, table: str) -> DataFrame:

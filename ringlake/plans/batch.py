@@ -22,6 +22,9 @@ from ringlake.operators import deliveries as D
 from ringlake.operators import logs as L
 from ringlake.operators import players as P
 from ringlake.operators import reports as R
+from ringlake.operators.clean import build_clean_table, read_clean_table
+from ringlake.operators.erasure import HOLDERS, erase_players as erase
+from ringlake.operators.report_history import extend_history
 from ringlake.operators.totals import merge_days
 from ringlake.operators.validate import validate_events
 from ringlake.session import new_work_dir, use_ingress_json_rules
@@ -122,6 +125,22 @@ def player_sessions(spark, data_dir):
     return P.player_sessions(_events(spark, data_dir))
 
 
+def peak_concurrent_players(spark, data_dir):
+    """Per day: the most players online at one moment, and when."""
+    return P.peak_concurrent(P.player_sessions(_events(spark, data_dir)))
+
+
+def build_clean_event_table(spark, data_dir):
+    """The event table without copies and invalid rows, with real times and one spelling per zone and event type.
+
+    The table is built twice, as a scheduler would; the second run replaces the first.
+    """
+    store = new_work_dir(spark, "clean-events")
+    for _ in range(2):
+        build_clean_table(_events(spark, data_dir), store)
+    return read_clean_table(spark, store)
+
+
 def session_length_distribution(spark, data_dir):
     """Per day: number of sessions and quantiles of their length and size."""
     return P.session_length_distribution(P.player_sessions(_events(spark, data_dir)))
@@ -283,6 +302,28 @@ def incremental_player_totals(spark, data_dir):
     return merge_days(parsed.where(day == F.lit(first)), table)
 
 
+def daily_report_history(spark, data_dir):
+    """Every day's telemetry report over all records logged until its end, kept in a lasting table.
+
+    A new session then offers the last day again, which changes nothing.
+    """
+    history = f"{new_work_dir(spark, 'report-history')}/reports"
+    extend_history(_parsed(spark, data_dir, with_log_time=True), history)
+    later = spark.newSession()
+    records = _parsed(later, data_dir, with_log_time=True)
+    day = times.utc_day("log_time")
+    return extend_history(records.where(day == records.agg(F.max(day)).scalar()), history)
+
+
+# ---- all stores -------------------------------------------------------------------------------
+
+def erase_players(spark, data_dir, players: DataFrame | None = None):
+    """Erase players, by default the hot ones, from every store; rows before, erased and kept per store."""
+    if players is None:
+        players = hot_players(spark, data_dir).select("player")
+    return erase(spark, {name: table_path(data_dir, name) for name in HOLDERS}, players, f"{new_work_dir(spark, 'erasure')}/stores")
+
+
 # ---- ingress posts ----------------------------------------------------------------------------
 
 def validate_posts(spark, data_dir):
@@ -347,6 +388,11 @@ def acknowledged_vs_logged_by_minute(spark, data_dir):
     return D.acknowledged_vs_logged(read_table(spark, data_dir, "deliveries"), _log(spark, data_dir))
 
 
+def trace_requests_to_log(spark, data_dir):
+    """Requests that were acknowledged but not logged, logged repeatedly, or logged without acknowledgement."""
+    return D.traced_requests(read_table(spark, data_dir, "deliveries"), read_table(spark, data_dir, "traced_log"))
+
+
 # ---- archive ----------------------------------------------------------------------------------
 
 def drain_stats(spark, data_dir):

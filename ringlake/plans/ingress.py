@@ -12,35 +12,41 @@ from pyspark.sql import functions as F
 
 from ringlake.contract import LOG_PARTITIONS
 from ringlake.functions import json_rules as J
+from ringlake.functions.js_json import archive_line_udf
 from ringlake.operators import archive as A
 from ringlake.operators import reports as R
 from ringlake.operators.validate import ACCEPTED, validate_events
 from ringlake.session import new_work_dir, use_ingress_json_rules
-from ringlake.sources.archive import append_archive
 from ringlake.sources.log import keyed_records, publish_log
-from ringlake.sources.tables import read_table
+from ringlake.sources.tables import read_table, table_path
+from ringlake.streaming.drain import drain_backlog, drained_lines
 from ringlake.streaming.ingest import ingest_stream, run_to_end
 
 GATE_COLUMNS = ["post_id", "verdict", "reject_reason", "key", "value", "partition", "offset"]
 
 
-def gate_posts(posts: DataFrame, n: int = LOG_PARTITIONS) -> DataFrame:
+def gate_posts(posts: DataFrame, n: int = LOG_PARTITIONS, shortest_numbers: bool = False) -> DataFrame:
     """Validate every post and give each accepted one its log record.
 
+    Numbers are published as sent, or in shortest form (1.0 and 1e3 become 1
+    and 1000), which rounds those beyond double precision.
+
     Rejected posts keep null key, value, partition and offset.  Offsets number
     each partition from 0 in (received_at, post_id) order.
     """
     v = validate_events(posts)
     accepted = v.where(F.col("verdict") == ACCEPTED)
     player = F.try_variant_get(J.parse_variant("body"), "$.playerId", "string")
-    records = keyed_records(accepted, player, F.col("body"), "received_at", "post_id", n)
+    published = archive_line_udf(F.col("body")) if shortest_numbers else F.col("body")
+    records = keyed_records(accepted, player, published, "received_at", "post_id", n)
     rejected = v.where(F.col("verdict") != ACCEPTED).select(
         *v.columns, F.lit(None).cast("binary").alias("key"), F.lit(None).cast("binary").alias("value"),
         F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"))
     return records.unionByName(rejected)
 
 
-def run_gate(spark: SparkSession, posts: DataFrame, root: str, n: int = LOG_PARTITIONS) -> dict[str, str]:
+def run_gate(spark: SparkSession, posts: DataFrame, root: str, n: int = LOG_PARTITIONS,
+             shortest_numbers: bool = False) -> dict[str, str]:
     """Gate posts once, then write the log, the quarantine and the verdicts.
 
     The gate is computed and written once; the log and quarantine are cheap
@@ -48,7 +54,7 @@ def run_gate(spark: SparkSession, posts: DataFrame, root: str, n: int = LOG_PART
     """
     use_ingress_json_rules(spark)
     paths = {"gate": f"{root}/gate", "log": f"{root}/log", "quarantine": f"{root}/quarantine"}
-    gate_posts(posts, n).select(*GATE_COLUMNS, "received_at", "body").write.parquet(paths["gate"])
+    gate_posts(posts, n, shortest_numbers).select(*GATE_COLUMNS, "received_at", "body").write.parquet(paths["gate"])
     g = spark.read.parquet(paths["gate"])
     publish_log(g.where(F.col("verdict") == ACCEPTED).select(
         "key", "value", "partition", "offset", F.col("received_at").alias("log_time"), "post_id"), paths["log"])
@@ -74,22 +80,19 @@ def publish_accepted_to_log(spark, data_dir):
 def posts_to_report(spark, data_dir):
     """End to end: gate posts, publish, ingest the log into a table, report over it."""
     root = new_work_dir(spark, "posts-to-report")
-    paths = run_gate(spark, read_table(spark, data_dir, "ingress_posts"), root)
+    paths = run_gate(spark, read_table(spark, data_dir, "ingress_posts"), root, shortest_numbers=True)
     run_to_end(ingest_stream(spark, paths["log"], f"{root}/table", f"{root}/checkpoints/ingest"))
     return R.telemetry_report(spark.read.parquet(f"{root}/table"))
 
 
 def drain_posts_to_archive(spark, data_dir):
-    """Archive accepted posts in 10-second drains; per-drain events and size.
+    """Archive accepted posts as UTF-8 lines; events and size per ten seconds of arrival.
 
-    Lines are appended to the archive folder as UTF-8 NDJSON text.  Nothing is
-    written when there is nothing to drain.
+    What has gathered is drained at start-up, and what came since at shutdown;
+    a drain without accepted posts writes nothing.
     """
-    use_ingress_json_rules(spark)
     root = new_work_dir(spark, "drain")
-    posts = validate_events(read_table(spark, data_dir, "ingress_posts")).where(F.col("verdict") == ACCEPTED)
-    staged = f"{root}/drains"
-    A.drain_lines(posts).write.parquet(staged)
-    lines = spark.read.parquet(staged)
-    append_archive(lines, f"{root}/archive")
-    return A.drain_sizes(lines, "drain_start")
+    folders = [f"{root}/{name}" for name in ("archive", "drains", "checkpoint")]
+    for _ in ("start-up", "shutdown"):
+        run_to_end(drain_backlog(spark, table_path(data_dir, "ingress_posts"), *folders))
+    return A.drain_sizes(drained_lines(spark, folders[1]), "drain_start")

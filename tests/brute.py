@@ -44,6 +44,15 @@ def reject_reason(body):
     return None
 
 
+class Written(float):
+    """A JSON number with a fraction or exponent that remembers how it was written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 JSON_SPACE = " \t\n\r"
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 EVENT_FIELDS = ("playerId", "timestamp", "gameTitle", "character", "zone", "ringsCollected", "currentScore",
@@ -55,7 +64,7 @@ def first_object(text):
     if text is None:
         return None
     try:
-        obj, _ = json.JSONDecoder(parse_constant=_no_constants).raw_decode(text.lstrip(JSON_SPACE))
+        obj, _ = json.JSONDecoder(parse_constant=_no_constants, parse_float=Written).raw_decode(text.lstrip(JSON_SPACE))
     except (ValueError, RecursionError):
         return None
     return obj if isinstance(obj, dict) else None
@@ -70,6 +79,8 @@ def _as_text(v):
         return "true"
     if v is False:
         return "false"
+    if isinstance(v, Written):
+        return v.text
     if isinstance(v, (dict, list)):
         return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
     return json.dumps(v)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("game_events", "event_log", "ingress_posts", "archive_lines", "deliveries")
+TABLES = ("game_events", "event_log", "ingress_posts", "archive_lines", "deliveries", "traced_log")
 
 
 def norm(v):

@@ -65,7 +65,7 @@ def test_posts_to_report(spark, data):
     events = []
     for r in spark.read.parquet(f"{data}/ingress_posts.parquet").collect():
         if brute.reject_reason(r.body) is None:
-            ev = brute.parse_value(r.body)
+            ev = brute.parse_value(archive_line(r.body))
             if ev is not None:
                 events.append(ev)
     got = Counter(tuple(r) for r in ingress.posts_to_report(spark, data).collect())

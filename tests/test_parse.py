@@ -71,6 +71,10 @@ def test_payload_edge_cases(spark):
          ("p", None, None, None, None, None, 5, "E")),
         ('{"playerId":"","eventType":"E","zone":"Sky\u00a0Tram "}', ("", None, None, None, "Sky\u00a0Tram ", None,
                                                                      None, "E")),
+        ('{"playerId":1e3,"eventType":1.50,"zone":-2.5E-1,"character":12345678901234567890,"gameTitle":1.0}',
+         ("1e3", None, "1.0", "12345678901234567890", "-2.5E-1", None, None, "1.50")),
+        ('{"playerId":"p","x":{"zone":1e3},"zone":"1000.0","eventType":7.0,"eventType" : 7.00 }',
+         ("p", None, None, None, "1000.0", None, None, "7.00")),
     ]
     got = {r.offset: tuple(r)[1:] for r in parse_records(_log(spark, [c for c, _ in cases]), ["offset"]).collect()}
     for i, (text, want) in enumerate(cases):

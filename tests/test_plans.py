@@ -44,5 +44,5 @@ def test_hot_player_total_is_a_scalar_subquery(spark, sf001):
 def test_archive_lines_use_an_arrow_batched_udf(spark, sf001):
     from ringlake.operators import archive as A
     posts = spark.read.parquet(f"{sf001}/ingress_posts.parquet")
-    plan = _plan(A.drain_lines(posts))
+    plan = _plan(posts.select(A.archive_line_udf("body")))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
