@@ -154,3 +154,8 @@ def encoder(path: str) -> TextEncoder:
     if path not in _ENCODERS:
         _ENCODERS[path] = TextEncoder(path)
     return _ENCODERS[path]
+
+
+def forget_encoders() -> None:
+    """Give back the memory of the worker's encoders; the next use makes new ones."""
+    _ENCODERS.clear()

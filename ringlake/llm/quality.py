@@ -15,6 +15,7 @@ from ringlake.llm import common
 BATCH_BYTES = 2 << 20
 HASH_BITS = 20
 SAMPLE_ROWS = 16384
+SAMPLE_BYTES = 64 << 20
 EPOCHS = 2
 # Per byte: 0 white space, 1 letters, digits and all beyond ASCII, 2 other characters.
 _KIND = np.array([1 if b > 127 or chr(b).isalnum() else 2 if b > 32 else 0 for b in range(256)], np.int8)
@@ -54,11 +55,16 @@ def features(texts: list[str], bits: int = HASH_BITS) -> tuple[np.ndarray, np.nd
     return found[order].astype(np.int64), np.cumsum(counts + np.maximum(counts - 1, 0))
 
 
-def learn(texts: list[str], labels: np.ndarray, bits: int = HASH_BITS, epochs: int = EPOCHS, alpha: float = 1.0,
+def counted(texts: list[str], bits: int = HASH_BITS) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The distinct features of each text, and how often it has them."""
+    found, ends = features(texts, bits)
+    rows = (np.unique(x, return_counts=True) for x in np.split(found, ends[:-1]))
+    return [(at.astype(np.int32), counts.astype(np.int32)) for at, counts in rows]
+
+
+def learn(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, bits: int = HASH_BITS, epochs: int = EPOCHS, alpha: float = 1.0,
           beta: float = 1.0, l1: float = 0.02, l2: float = 0.1) -> np.ndarray:
     """Weights of the features; the last one is the intercept.  Each text's features have length 1."""
-    found, ends = features(texts, bits)
-    rows = [np.unique(x, return_counts=True) for x in np.split(found, ends[:-1])]
     z, n = np.zeros((1 << bits) + 1), np.zeros((1 << bits) + 1)
 
     def weights(at) -> np.ndarray:
@@ -76,22 +82,29 @@ def learn(texts: list[str], labels: np.ndarray, bits: int = HASH_BITS, epochs: i
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", id_column: str = "doc_id", text: str = "text",
-          sample_rows: int = SAMPLE_ROWS, bits: int = HASH_BITS) -> np.ndarray:
-    """Learn from about sample_rows labelled documents, chosen by a hash of their id; one task sees only these.
+          sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES, bits: int = HASH_BITS) -> np.ndarray:
+    """Learn from labelled documents chosen by a hash of their id; one task sees only these.
+
+    They are about sample_rows, or fewer if texts are so long that these would
+    hold more than sample_bytes.
 
     Rows without a label or id are left out.  Without any labelled rows all
     weights are zero, so that every text scores one half.
     """
     usable = labels.where(F.col(label).isNotNull() & F.col(id_column).isNotNull()).select(id_column, label)
     known = usable.count()
-    chosen = F.pmod(F.xxhash64(F.col(id_column), F.lit(1)), F.lit(1_000_000)) < int(1_000_000 * min(1, sample_rows / max(known, 1)))
+    length = docs.agg(F.avg(F.octet_length(text))).first()[0] or 0
+    share = min(1.0, sample_rows / max(known, 1), sample_bytes / max(known * length, 1))
+    # The hash as a number from 0 to 1, fine enough for any number of documents.
+    chosen = F.shiftrightunsigned(F.xxhash64(F.col(id_column), F.lit(1)), 1) / F.lit(2.0**63) <= share
     sample = docs.select(id_column, text).where(chosen).join(usable.where(chosen), id_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = list(batches)
-        texts = [t for batch in rows for t in common.texts_of(batch, text)]
-        marks = np.array([v for batch in rows for v in batch.column(batch.schema.get_field_index(label)).to_pylist()], float)
-        weights = learn(texts, marks, bits) if texts else np.zeros((1 << bits) + 1, np.float32)
+        rows, marks = [], []
+        for batch in common.by_bytes(batches, text, BATCH_BYTES):
+            rows += counted(common.texts_of(batch, text), bits)
+            marks += batch.column(batch.schema.get_field_index(label)).to_pylist()
+        weights = learn(rows, np.array(marks, float), bits) if rows else np.zeros((1 << bits) + 1, np.float32)
         yield pa.RecordBatch.from_pydict({"weights": pa.array([weights.tobytes()], pa.binary())})
 
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64(id_column), text)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringlake.llm import common
-from ringlake.llm.encoders import encoder
+from ringlake.llm.encoders import encoder, forget_encoders
 from ringlake.session import new_work_dir
 
 MAGIC = b"RLTOKEN1"
@@ -34,7 +34,9 @@ BLOCK_TOKENS = 1024
 LONGEST_CODE = 16
 BATCH_BYTES = 4 << 20
 FILE_TEXT_BYTES = 32 << 20
-BITS_A_ROUND = 1 << 20
+IDS_A_ROUND = 1 << 16
+# Stands for a missing document id in a file.
+NO_ID = -(1 << 63)
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -77,16 +79,19 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
 def packed_bits(ids: np.ndarray, lengths: np.ndarray) -> tuple[bytes, np.ndarray]:
     """The codes of ids one after the other, and the bit at which each block of BLOCK_TOKENS starts."""
     codes, longest = canonical_codes(lengths), int(lengths.max(initial=1))
-    aligned = codes << (longest - lengths.astype(np.int64))
-    columns = np.arange(longest)
-    bits = []
-    for at in range(0, len(ids), BITS_A_ROUND):
-        part = ids[at:at + BITS_A_ROUND]
-        rows = (aligned[part][:, None] >> (longest - 1 - columns)) & 1
-        bits.append(rows.astype(bool)[columns < lengths[part][:, None]])
-    sizes = lengths[ids].astype(np.int64)
-    starts = (np.cumsum(sizes) - sizes)[::BLOCK_TOKENS]
-    return (np.packbits(np.concatenate(bits)).tobytes() if bits else b""), starts
+    aligned = (codes << (longest - lengths.astype(np.int64))).astype(np.uint32)
+    columns = np.arange(longest, dtype=np.uint32)
+    packed, rest = [], np.zeros(0, bool)
+    for at in range(0, len(ids), IDS_A_ROUND):
+        part = ids[at:at + IDS_A_ROUND]
+        rows = (aligned[part][:, None] >> (np.uint32(longest - 1) - columns)) & np.uint32(1)
+        bits = np.concatenate((rest, rows.astype(bool)[columns < lengths[part][:, None]]))
+        whole = len(bits) // 8 * 8
+        packed.append(np.packbits(bits[:whole]).tobytes())
+        rest = bits[whole:]
+    packed.append(np.packbits(rest).tobytes())
+    sizes = np.add.reduceat(lengths[ids], np.arange(0, len(ids), BLOCK_TOKENS), dtype=np.int64) if len(ids) else np.zeros(0, np.int64)
+    return b"".join(packed), np.cumsum(sizes) - sizes
 
 
 def unpacked(data: bytes, starts: np.ndarray, lengths: np.ndarray, count: int) -> np.ndarray:
@@ -138,8 +143,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, id_colu
                       text_bytes: int = FILE_TEXT_BYTES) -> DataFrame:
     """Encode texts, end each with end_id, and write them in ascending order of id; returns each file's address.
 
-    A null text counts as empty.  Rows may repeat; a null id is not allowed, as
-    the format has none.
+    A null text counts as empty.  Rows may repeat.  Rows without an id come first.
     """
     spark = docs.sparkSession
     bounds = common.id_bounds(docs, id_column, common.blocks(docs, text, text_bytes))
@@ -157,7 +161,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, id_colu
                 [*map(pa.array, columns), common.binaries(ids.astype(np.uint32 if wide else np.uint16), ends)],
                 names=["part", "doc_id", "n", "ids"])
 
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text).alias("text"))
     coded = common.saved(rows.mapInArrow(encode, "part int, doc_id long, n long, ids binary"), "token-ids")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,6 +183,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, id_colu
     folder = f"{new_work_dir(spark, 'tokens')}/files"
 
     def write(rows: pa.Table) -> pa.Table:
+        # The worker may still hold the words that it has encoded.
+        forget_encoders()
         rows = rows.sort_by("doc_id").combine_chunks()
         part, batch = rows.column("part")[0].as_py(), rows.to_batches()[0]
         ids, sizes = _ids(batch)
@@ -193,9 +199,9 @@ def _ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     counts = batch.column(batch.schema.get_field_index("n")).to_numpy()
     values = batch.column(batch.schema.get_field_index("ids")).to_pylist()
     if all(len(v) == 2 * n for v, n in zip(values, counts)):
-        return np.frombuffer(b"".join(values), np.uint16).astype(np.int64), counts
+        return np.frombuffer(b"".join(values), np.uint16), counts
     parts = [np.frombuffer(v, np.uint16 if len(v) == 2 * n else np.uint32) for v, n in zip(values, counts)]
-    return np.concatenate(parts).astype(np.int64), counts
+    return np.concatenate(parts, dtype=np.uint32), counts
 
 
 def read_token_files(files: DataFrame) -> DataFrame:
@@ -212,7 +218,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 for at in range(0, len(doc_ids), 4096):
                     yield rows.slice(at, 4096)
 
-    return common.spread(files.select("address")).mapInArrow(run, "doc_id long, start long, token_ids binary")
+    read = common.spread(files.select("address")).mapInArrow(run, "doc_id long, start long, token_ids binary")
+    return read.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
