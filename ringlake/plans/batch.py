@@ -23,6 +23,7 @@ from ringlake.operators import logs as L
 from ringlake.operators import players as P
 from ringlake.operators import reports as R
 from ringlake.operators.clean import build_clean_table, read_clean_table
+from ringlake.operators.clustered import cluster_table, lookup_files
 from ringlake.operators.erasure import HOLDERS, erase_players as erase
 from ringlake.operators.report_history import extend_history
 from ringlake.operators.totals import merge_days
@@ -113,6 +114,16 @@ def compact_event_table(spark, data_dir, n_files: int = 4):
     return compact_table(spark, table_path(data_dir, "game_events"), out, n_files).select(*EVENT_FIELDS)
 
 
+def cluster_event_table(spark, data_dir, n_files: int = 16):
+    """Rewrite the event table, with the UTC day of each event, so that a lookup of one player or one day reads few files.
+
+    Returns, per player and per day, its rows and the number of files that a lookup must read.
+    """
+    events = P.with_event_time(_events(spark, data_dir)).select(*EVENT_FIELDS, times.utc_day("event_time").alias("day"))
+    out = new_work_dir(spark, "clustered") + "/game_events"
+    return lookup_files(cluster_table(events, out, "playerId", "day", n_files), {"player": "playerId", "day": "day"})
+
+
 # ---- player analytics over the event table ---------------------------------------------------
 
 def player_window_totals(spark, data_dir):

@@ -51,7 +51,8 @@ def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live leaderboard after the whole log has streamed in."""
     root = new_work_dir(spark, "stream-top")
-    run_to_end(S.stream_top_players(spark, table_path(data_dir, "event_log"), f"{root}/out", f"{root}/checkpoint"))
+    run_to_end(S.stream_top_players(spark, table_path(data_dir, "event_log"), f"{root}/out", f"{root}/totals",
+                                    f"{root}/checkpoint"))
     return S.latest(spark, f"{root}/out").select("rank", "playerId", "total_score")
 
 

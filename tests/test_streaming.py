@@ -266,3 +266,25 @@ def test_streaming_gate_feeds_streaming_ingest(spark, sf001):
             if ev is not None:
                 want[ev] += 1
     assert _rows(spark.read.parquet(f"{root}/table")) == want
+
+
+def test_leaderboard_follows_falling_totals(spark):
+    """Totals handed over batch by batch, as update mode does: each batch names its own players only."""
+    root = _fresh()
+    write = S.leaderboard_writer(f"{root}/out", f"{root}/totals", 2)
+    totals = {}
+    for n, changed in enumerate([{"a": 9, "b": 5, "c": 4, "d": None}, {"c": 6}, {"a": 1}, {"c": 1, "b": 1}, {"d": 1}, {}, {"e": -3, "b": None}]):
+        write(spark.createDataFrame(list(changed.items()), "playerId string, total_score long"), n)
+        totals.update(changed)
+        best = sorted(totals.items(), key=lambda t: (t[1] is None, -(t[1] or 0), t[0]))[:2]
+        got = S.latest(spark, f"{root}/out").orderBy("rank").collect()
+        assert [(r.rank, r.playerId, r.total_score) for r in got] == [(i + 1, *t) for i, t in enumerate(best)], n
+        assert spark.read.parquet(f"{root}/totals/batch={n:012d}").count() == len(changed)
+
+
+def test_leaderboard_over_many_batches(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/event_log.parquet")
+    root = _fresh()
+    log.repartition(5).write.parquet(f"{root}/landing")
+    run_to_end(S.stream_top_players(spark, f"{root}/landing", f"{root}/out", f"{root}/totals", f"{root}/ck", max_files_per_trigger=1))
+    assert _rows(S.latest(spark, f"{root}/out")) == _rows(R.top_players(L.parse_log_records(log)))
