@@ -33,6 +33,8 @@ PART_WORDS = 1 << 17
 PART_BYTES = 1 << 20
 SAMPLE_BYTES = 32 << 20
 SAMPLE_PARTS = 96
+# Texts are sampled by hash in steps of one in 2 ** 50, fine enough for any corpus.
+HASH_RANGE = 1 << 50
 
 # The rank map is held as an array of small maps, so that a lookup need not scan 50,000 keys.
 RANK_BUCKETS = 65536
@@ -209,8 +211,8 @@ def _text_ids(names: list[str], shared):
 def _sample_words(docs: DataFrame, text: str, pattern: str, ranks: DataFrame, sample_bytes: int) -> _Shared:
     """The words that occur again within a task's share of about sample_bytes of texts, encoded."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    share = int(1_000_000 * min(1.0, sample_bytes / max(size, 1)))
-    sample = docs.select(text).where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < share)
+    share = int(HASH_RANGE * min(1.0, sample_bytes / max(size, 1)))
+    sample = docs.select(text).where(F.pmod(F.xxhash64(text), F.lit(HASH_RANGE)) < share)
     split = regex.compile(pattern).findall
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
