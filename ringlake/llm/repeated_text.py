@@ -21,7 +21,6 @@ task; for them, all windows are counted by their hashes, with the same result.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,6 +39,7 @@ WORD = 32
 BATCH_BYTES = 4 << 20
 BUCKET_CONTEXTS = 16384
 MOST_CONTEXTS = 65536
+COMPARED_ROWS = 1 << 14
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -176,6 +176,16 @@ def _ranks(words: np.ndarray) -> np.ndarray:
     return ranks + 1
 
 
+def _in_common(rows: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """How many first bytes each row has in common with the one before it, for rows taken in the given order."""
+    shared = np.zeros(len(order), np.int64)
+    for at in range(1, len(order), COMPARED_ROWS):
+        part = rows[order[at - 1:at + COMPARED_ROWS]]
+        differs = part[1:] != part[:-1]
+        shared[at:at + COMPARED_ROWS] = np.where(differs.any(axis=1), differs.argmax(axis=1), rows.shape[1])
+    return shared
+
+
 def repeated_windows(anchor: np.ndarray, texts: np.ndarray, low: np.ndarray, high: np.ndarray, length: int) -> np.ndarray:
     """For contexts (rows of texts, whose bytes low to high are real), which windows another context of the
     same anchor holds at the same distance; column i stands for the window i bytes before the anchor."""
@@ -190,33 +200,26 @@ def repeated_windows(anchor: np.ndarray, texts: np.ndarray, low: np.ndarray, hig
     begins = word <= before
     context, word = context[begins], word[begins]
     places = word * WORD
-    flat = np.ascontiguousarray(texts).reshape(-1)
-    shared = np.zeros(len(context), np.int64)
+    stretches = np.lib.stride_tricks.sliding_window_view(np.ascontiguousarray(texts).reshape(-1), length)
+    shared = _in_common(stretches, context * width + places)
     real = np.minimum(high[context] - places, length)
-    for at in range(0, len(context) - 1, 1 << 16):
-        one, other = (context[at + i:at + i + (1 << 16)] for i in (0, 1))
-        one = one[:len(other)]
-        a, b = one * width + places[at:at + len(one)], other * width + places[at + 1:at + 1 + len(one)]
-        span = np.arange(length)
-        inside = np.minimum(a[:, None] + span, len(flat) - 1), np.minimum(b[:, None] + span, len(flat) - 1)
-        differs = flat[inside[0]] != flat[inside[1]]
-        first = np.where(differs.any(axis=1), differs.argmax(axis=1), length)
-        shared[at + 1:at + 1 + len(one)] = first
     # Bytes beyond a text's end are no part of it.
     kind = np.unique(anchor, return_inverse=True)[1].astype(np.int64)[context] * (before + 1) + word
-    left = words[context, word - 1]
-    found = np.zeros((count, back + 1), bool)
+    # The words before, in the order of their bytes from last to first, so that equal endings are neighbours.
+    left = np.ascontiguousarray(texts.reshape(count, -1, WORD)[context, word - 1, ::-1])
+    by_ending = np.lexsort(left.view(">u8").astype(np.uint64).T[::-1])
+    endings = _in_common(left, by_ending)
+    found, ending = np.zeros((count, back + 1), bool), np.zeros(len(context), np.int64)
     for t in range(WORD):
         distance = before * WORD - places + t
-        fits = (distance <= back) & (distance >= 0) & (places - t >= low[context]) & (real >= length - t)
-        run = np.cumsum(shared < length - t)
-        # The last t bytes of the word before.
-        parts = [(left[:, -1 - i] & np.uint64((1 << (8 * min(8, t - 8 * i))) - 1)).view(np.int64) for i in range(-(-t // 8))]
-        keys = np.stack((run, kind, *parts))[:, fits]
-        ranked = np.lexsort(keys)
-        same = (np.diff(keys[:, ranked], axis=1) == 0).all(axis=0)
-        again = np.concatenate((same, [False])) | np.concatenate(([False], same)) if len(ranked) else np.zeros(0, bool)
-        at = np.flatnonzero(fits)[ranked[again]]
+        near = shared >= length - t
+        fits = np.flatnonzero((distance <= back) & (distance >= 0) & (places - t >= low[context]) & (real >= length - t)
+                              & (near | np.append(near[1:], False)))
+        ending[by_ending] = np.cumsum(endings < t)
+        keys = ((np.cumsum(~near) * (int(kind.max()) + 1) + kind) * (len(context) + 1) + ending)[fits]
+        ranked = np.argsort(keys)
+        same = np.diff(keys[ranked]) == 0
+        at = fits[ranked[np.append(same, False) | np.append(False, same)]] if len(fits) else fits
         found[context[at], distance[at]] = True
     return found
 
@@ -227,9 +230,7 @@ def _by_suffix_arrays(contexts: DataFrame, length: int) -> DataFrame:
 
     def run(rows: pa.Table) -> pa.Table:
         texts = np.frombuffer(b"".join(rows.column("bytes").to_pylist()), np.uint8).reshape(len(rows), -1)
-        gc.disable()
         found = repeated_windows(*(rows.column("anchor").to_numpy(), texts, rows.column("low").to_numpy(), rows.column("high").to_numpy()), length)
-        gc.enable()
         some = np.flatnonzero(found.any(axis=1))
         return pa.table({"anchor": rows.column("anchor").take(some), "context": rows.column("context").take(some),
                          "windows": pa.array([row.tobytes() for row in np.packbits(found[some], axis=1)], pa.binary())})

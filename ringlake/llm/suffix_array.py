@@ -1,4 +1,4 @@
-"""Suffix arrays in linear time by grouping suffixes by their Lyndon prefixes."""
+"""Suffix arrays by doubling: suffixes ordered by their first symbols are ordered by twice as many in one sort."""
 
 from __future__ import annotations
 
@@ -6,100 +6,17 @@ import numpy as np
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in ascending order; a suffix sorts before those it is a prefix of.
-
-    First phase: suffixes start in groups of equal first symbols.  From the
-    highest group down, each suffix of a group gets a pointer to the nearest one before it
-    in a lower group; suffixes that equally many pointers meet leave
-    their group together for a new one right above it.  In the end a group
-    holds the suffixes with one Lyndon prefix.  Second phase: going through
-    the suffix array as it fills, the suffix before each entry, and those its
-    pointers lead to, take the next free places of their groups.
-    """
-    if not len(symbols):
-        return np.empty(0, np.int64)
-    # A last symbol below all others ends the text.
-    first = np.append(np.unique(symbols, return_inverse=True)[1] + 1, 0)
-    count = len(first)
-    order = np.argsort(first, kind="stable")
-    bounds = np.flatnonzero(np.diff(first[order], prepend=-1))
-    group = first.tolist()
-    ends, listed = np.append(bounds[1:], count).tolist(), order.tolist()
-    members = [listed[a] if b - a == 1 else listed[a:b] for a, b in zip(bounds.tolist(), ends)]
-    below, above = list(range(-1, len(members) - 1)), [*range(1, len(members)), -1]
-    pointer, lower, hits = [-1] * count, list(range(-1, count - 1)), [0] * count
-    done, descending = bytearray(count), []
-
-    now = len(members) - 1
-    while now >= 0:
-        held = members[now]
-        if type(held) is int:
-            # Most groups of a long alphabet hold one suffix, so at most one other moves, alone.
-            if group[held] != now:
-                now = below[now]
-                continue
-            descending.append((now, 1))
-            done[held] = 1
-            at = held - 1
-            while at >= 0 and done[at]:
-                up = lower[at]
-                if up >= 0 and done[up]:
-                    lower[at] = lower[up]
-                at = up
-            pointer[held] = lower[held] = at
-            if at < 0 or type(members[group[at]]) is int:
-                # A suffix alone in its group has nothing to leave.
-                now = below[now]
-                continue
-            moved = {(1, group[at]): [at]}
-            held = ()
-        else:
-            held = [i for i in held if group[i] == now]
-            held.sort()
-            descending.append((now, len(held)))
-            moved = {}
-        for i in held:
-            done[i] = 1
-        met = []
-        for i in held:
-            at = i - 1
-            while at >= 0 and done[at]:
-                up = lower[at]
-                if up >= 0 and done[up]:
-                    lower[at] = lower[up]
-                at = up
-            pointer[i] = lower[i] = at
-            if at >= 0:
-                if not hits[at]:
-                    met.append(at)
-                hits[at] += 1
-        for at in met:
-            moved.setdefault((hits[at], group[at]), []).append(at)
-            hits[at] = 0
-        for (_, old), part in sorted(moved.items(), reverse=True) if len(moved) > 1 else moved.items():
-            new, over = len(members), above[old]
-            members.append(part if len(part) > 1 else part[0])
-            below.append(old)
-            above.append(over)
-            above[old] = new
-            if over >= 0:
-                below[over] = new
-            for at in part:
-                group[at] = new
-        now = below[now]
-
-    free, total = [0] * len(members), 0
-    for at, size in reversed(descending):
-        free[at] = total
-        total += size
-    found, placed = [0] * count, bytearray(count)
-    found[0] = count - 1
-    for i in range(count):
-        at = found[i] - 1
-        while at >= 0 and not placed[at]:
-            place = free[group[at]]
-            found[place] = at
-            free[group[at]] = place + 1
-            placed[at] = 1
-            at = pointer[at]
-    return np.array(found[1:], np.int64)
+    """Start positions of all suffixes in ascending order; a suffix sorts before those it is a prefix of."""
+    count, width = len(symbols), 1
+    # Rank 0 stands for what lies beyond the end.
+    rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64) + 1
+    while True:
+        after = np.zeros(count, np.int64)
+        after[:max(0, count - width)] = rank[width:]
+        keys = rank * (count + 1) + after
+        order = np.argsort(keys)
+        ranked = keys[order]
+        rank[order] = np.cumsum(np.diff(ranked, prepend=-1) != 0)
+        if not count or rank[order[-1]] == count:
+            return order
+        width *= 2

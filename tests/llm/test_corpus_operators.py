@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -45,6 +46,19 @@ def test_suffix_array_equals_sorting():
             assert suffix_array(np.array(values, np.int64)).tolist() == sorted(range(size), key=lambda i: values[i:])
 
 
+def test_repeated_windows_need_little_memory():
+    draw = np.random.default_rng(4)
+    texts = np.repeat(draw.integers(97, 123, (1000, 448)).astype(np.uint8), 4, axis=0)
+    texts[np.arange(4000), draw.integers(0, 448, 4000)] = 65
+    ends = np.zeros(4000, np.int32), np.full(4000, 448, np.int32)
+    tracemalloc.start()
+    found = repeated_text.repeated_windows(np.repeat(np.arange(1000), 4), texts, *ends, 200)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.any(axis=1).mean() > 0.9
+    assert peak < 20 * texts.nbytes
+
+
 @pytest.mark.parametrize("most_contexts", [0, repeated_text.MOST_CONTEXTS])
 def test_repeated_passages_equal_brute_force(docs, no_docs, most_contexts):
     data = {i: (t or "").encode() for i, t in enumerate(_texts())}
