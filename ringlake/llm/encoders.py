@@ -16,15 +16,17 @@ import json
 import os
 import re
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import regex
 
 from ringlake.llm import common
 
-# Pieces remembered by a worker; beyond that it starts anew.
-REMEMBERED = 1 << 20
+# About as much memory as a worker may take to remember pieces; beyond that it starts anew.
+REMEMBERED_BYTES = 128 << 20
+# What a piece takes beside its letters: objects and table entries.
+PIECE_BYTES = 400
 BATCH_BYTES = 1 << 20
 
 _BEFORE_WORD = re.compile(r"(?= \S)")
@@ -48,61 +50,24 @@ class _Numbered(dict):
         return number
 
 
-class TextEncoder:
-    """A tokenizer file (.json or .model) that encodes lists of texts into ids.
-
-    Special strings inside texts are handled as the tokenizer's library does by
-    default; none are added, and nothing is cut off or padded.
-    """
+class PieceEncoder:
+    """Encodes lists of texts into ids: cuts them into pieces and encodes each distinct piece once."""
 
-    def __init__(self, path: str):
+    def __init__(self, cut: Callable[[str], list[str]], encode: Callable[[list[str]], list[list[int]]]):
+        self._cut, self._encode = cut, encode
         self._small: Callable[[str], list[int]] | None = None
-        self._cut: Callable[[str], list[str]] = lambda text: [text]
-        if path.endswith(".model"):
-            import sentencepiece
-            model = sentencepiece.SentencePieceProcessor(model_file=path)
-            self._encode = lambda texts: model.encode(texts, num_threads=1)
-        else:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            from tokenizers import Tokenizer
-            tokenizer = Tokenizer.from_file(path)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            self._encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            self._choose_cut(tokenizer, json.loads(tokenizer.to_str()))
         self._forget()
 
-    def _choose_cut(self, tokenizer, config: dict) -> None:
-        words, normal = config["pre_tokenizer"] or {}, config["normalizer"]
-        plain = not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in config["added_tokens"])
-        if plain and normal is None and words.get("type") == "ByteLevel" and words["use_regex"] and not words["add_prefix_space"]:
-            self._cut = cut_before_words
-        steps = [s["type"] for s in (normal or {}).get("normalizers", [])]
-        first = (words.get("pretokenizers") or [{}])[0]
-        if plain and steps == ["NFC", "Replace", "Lowercase"] and first.get("behavior") == "Removed" and first["invert"]:
-            self._cut = cut_at_spaces
-            find, model, known = regex.compile(first["pattern"]["Regex"]).findall, tokenizer.model, {}
-
-            def small(word: str) -> list[int]:
-                # Plain ASCII needs only lower case and the split pattern before the merges.
-                ids: list[int] = []
-                for part in find(word.lower()):
-                    if part not in known:
-                        known[part] = [t.id for t in model.tokenize(part)]
-                    ids += known[part]
-                return ids
-
-            self._small, self._known = small, known
-
     def _forget(self) -> None:
         self._seen = _Numbered()
-        self._flat, self._ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self._flat, self._ends, self._size = np.empty(0, np.uint32), np.zeros(1, np.int64), 0
         if self._small:
             self._known.clear()
 
     def _learn(self) -> None:
         """Encode the pieces seen for the first time, in batches of about equal bytes."""
-        new = list(self._seen)[len(self._ends) - 1:]
+        new = list(islice(self._seen, len(self._ends) - 1, None))
+        self._size += sum(map(len, new)) + PIECE_BYTES * len(new)
         ids: list[list[int]] = [[]] * len(new)
         left = []
         for i, piece in enumerate(new):
@@ -123,7 +88,7 @@ class TextEncoder:
 
     def _pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The number of each piece of the texts, and where each text's pieces end."""
-        if len(self._seen) > REMEMBERED:
+        if self._size > REMEMBERED_BYTES:
             self._forget()
         cut = [self._cut(text) for text in texts]
         counts = np.fromiter(map(len, cut), np.int64, len(cut))
@@ -146,6 +111,50 @@ class TextEncoder:
         return flat, np.concatenate(([0], np.cumsum(lengths)))[ends]
 
 
+class TextEncoder(PieceEncoder):
+    """A tokenizer file (.json or .model) that encodes lists of texts into ids.
+
+    Special strings inside texts are handled as the tokenizer's library does by
+    default; none are added, and nothing is cut off or padded.
+    """
+
+    def __init__(self, path: str):
+        if path.endswith(".model"):
+            import sentencepiece
+            model = sentencepiece.SentencePieceProcessor(model_file=path)
+            super().__init__(lambda text: [text], lambda texts: model.encode(texts, num_threads=1))
+        else:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            from tokenizers import Tokenizer
+            tokenizer = Tokenizer.from_file(path)
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            super().__init__(lambda text: [text], lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+            self._choose_cut(tokenizer, json.loads(tokenizer.to_str()))
+
+    def _choose_cut(self, tokenizer, config: dict) -> None:
+        words, normal = config["pre_tokenizer"] or {}, config["normalizer"]
+        plain = not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in config["added_tokens"])
+        if plain and normal is None and words.get("type") == "ByteLevel" and words["use_regex"] and not words["add_prefix_space"]:
+            self._cut = cut_before_words
+        steps = [s["type"] for s in (normal or {}).get("normalizers", [])]
+        first = (words.get("pretokenizers") or [{}])[0]
+        if plain and steps == ["NFC", "Replace", "Lowercase"] and first.get("behavior") == "Removed" and first["invert"]:
+            self._cut = cut_at_spaces
+            find, model, known = regex.compile(first["pattern"]["Regex"]).findall, tokenizer.model, {}
+
+            def small(word: str) -> list[int]:
+                # Plain ASCII needs only lower case and the split pattern before the merges.
+                ids: list[int] = []
+                for part in find(word.lower()):
+                    if part not in known:
+                        known[part] = [t.id for t in model.tokenize(part)]
+                    ids += known[part]
+                return ids
+
+            self._small, self._known = small, known
+
+
 _ENCODERS: dict[str, TextEncoder] = {}
 
 

@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ringlake.llm import (byte_pairs, common, mixing, piecewise, quality, repeated_text, simhash, token_counts,
-                          token_files, top_k, warc)
+from ringlake.llm import (byte_pairs, common, encoders, mixing, piecewise, quality, repeated_text, simhash,
+                          token_counts, token_files, top_k, warc)
 from ringlake.llm.suffix_array import suffix_array
 
 needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no vocabularies")
@@ -241,6 +241,19 @@ def test_byte_pairs_equal_the_public_library(docs, no_docs):
     assert byte_pairs.encode(no_docs, ranks).count() == 0
 
 
+@needs_tokenizers
+def test_remembered_pieces_take_bounded_memory():
+    model = encoders.TextEncoder(common.tokenizer_path("word_bpe_49k.json"))
+    # Only what is remembered matters here, not the ids.
+    model._small, model._encode = None, lambda texts: [[len(t)] for t in texts]
+    tracemalloc.start()
+    for i in range(300):
+        assert model.ids([f"{i}".ljust(1 << 20, "x")])[0].tolist() == [1 << 20]
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 200 << 20
+
+
 @needs_tokenizers
 def test_pipeline_decodes_its_token_ids(spark, docs):
     texts = _texts()
