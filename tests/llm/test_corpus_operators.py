@@ -241,6 +241,16 @@ def test_byte_pairs_equal_the_public_library(docs, no_docs):
     assert byte_pairs.encode(no_docs, ranks).count() == 0
 
 
+@needs_tokenizers
+def test_a_very_long_word_is_encoded_as_by_the_public_library(spark):
+    import tiktoken
+    ranks = common.tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    model = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=byte_pairs.read_ranks(ranks), special_tokens={})
+    word = "".join(random.Random(6).choices("abcdeinorst", k=100_000))
+    ids = byte_pairs.encode(spark.createDataFrame([(word,)], "text string"), ranks).first().token_ids
+    assert np.frombuffer(ids, np.uint32).tolist() == model.encode_ordinary(word)
+
+
 @needs_tokenizers
 def test_remembered_pieces_take_bounded_memory():
     model = encoders.TextEncoder(common.tokenizer_path("word_bpe_49k.json"))
