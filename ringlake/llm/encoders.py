@@ -31,6 +31,11 @@ BATCH_BYTES = 1 << 20
 
 _BEFORE_WORD = re.compile(r"(?= \S)")
 _LONE_SPACE = re.compile(r" (?!\S)")
+# Latin letters with and without accents, and signs: no normal form changes them.
+_LATIN = re.compile("[\x20-\u024f]*")
+# Byte-level vocabularies write each byte as a visible character; these bytes are not their own.
+_HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(_HIDDEN_BYTES)}
 
 
 def cut_before_words(text: str) -> list[str]:
@@ -71,7 +76,7 @@ class PieceEncoder:
         ids: list[list[int]] = [[]] * len(new)
         left = []
         for i, piece in enumerate(new):
-            if self._small and piece.isascii() and piece.isprintable() and "<|" not in piece:
+            if self._small and piece.isprintable() and _LATIN.fullmatch(piece) and "<|" not in piece:
                 ids[i] = self._small(piece)
             else:
                 left.append(i)
@@ -144,11 +149,12 @@ class TextEncoder(PieceEncoder):
             find, model, known = regex.compile(first["pattern"]["Regex"]).findall, tokenizer.model, {}
 
             def small(word: str) -> list[int]:
-                # Plain ASCII needs only lower case and the split pattern before the merges.
+                # Latin text needs only lower case, the split pattern and its bytes' letters before the merges.
                 ids: list[int] = []
                 for part in find(word.lower()):
                     if part not in known:
-                        known[part] = [t.id for t in model.tokenize(part)]
+                        letters = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                        known[part] = [t.id for t in model.tokenize(letters)]
                     ids += known[part]
                 return ids
 

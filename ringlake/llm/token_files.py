@@ -78,20 +78,21 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
 
 def packed_bits(ids: np.ndarray, lengths: np.ndarray) -> tuple[bytes, np.ndarray]:
     """The codes of ids one after the other, and the bit at which each block of BLOCK_TOKENS starts."""
-    codes, longest = canonical_codes(lengths), int(lengths.max(initial=1))
-    aligned = (codes << (longest - lengths.astype(np.int64))).astype(np.uint32)
-    columns = np.arange(longest, dtype=np.uint32)
-    packed, rest = [], np.zeros(0, bool)
-    for at in range(0, len(ids), IDS_A_ROUND):
-        part = ids[at:at + IDS_A_ROUND]
-        rows = (aligned[part][:, None] >> (np.uint32(longest - 1) - columns)) & np.uint32(1)
-        bits = np.concatenate((rest, rows.astype(bool)[columns < lengths[part][:, None]]))
-        whole = len(bits) // 8 * 8
-        packed.append(np.packbits(bits[:whole]).tobytes())
-        rest = bits[whole:]
-    packed.append(np.packbits(rest).tobytes())
-    sizes = np.add.reduceat(lengths[ids], np.arange(0, len(ids), BLOCK_TOKENS), dtype=np.int64) if len(ids) else np.zeros(0, np.int64)
-    return b"".join(packed), np.cumsum(sizes) - sizes
+    codes, used = canonical_codes(lengths).astype(np.uint64), lengths[ids]
+    total, at = int(used.sum(dtype=np.int64)), 0
+    words = np.zeros(total // 32 + 2, np.uint32)
+    for first in range(0, len(ids), IDS_A_ROUND):
+        sizes = used[first:first + IDS_A_ROUND].astype(np.int64)
+        starts = at + np.cumsum(sizes) - sizes
+        # Each code lies within two words of 32 bits.  No two codes share a bit, so sums put them together.
+        codes_in_place = codes[ids[first:first + IDS_A_ROUND]] << (64 - (starts & 31) - sizes).astype(np.uint64)
+        word = (starts >> 5) - (at >> 5)
+        count = int(word[-1]) + 2
+        filled = np.bincount(word, codes_in_place >> np.uint64(32), count) + np.bincount(word + 1, codes_in_place & np.uint64(0xFFFFFFFF), count)
+        words[at >> 5:(at >> 5) + count] |= filled.astype(np.uint32)
+        at = int(starts[-1] + sizes[-1])
+    blocks = np.add.reduceat(used, np.arange(0, len(ids), BLOCK_TOKENS), dtype=np.int64) if len(ids) else np.zeros(0, np.int64)
+    return words.astype(">u4").tobytes()[:-(-total // 8)], np.cumsum(blocks) - blocks
 
 
 def unpacked(data: bytes, starts: np.ndarray, lengths: np.ndarray, count: int) -> np.ndarray:

@@ -264,6 +264,22 @@ def test_remembered_pieces_take_bounded_memory():
     assert held < 200 << 20
 
 
+@needs_tokenizers
+def test_accented_words_are_encoded_without_the_slow_path():
+    from tokenizers import Tokenizer
+    path = common.tokenizer_path("word_bpe_49k.json")
+    public, model = Tokenizer.from_file(path), encoders.TextEncoder(path)
+    latin = [chr(i) for i in range(0x20, 0x250)]
+    draw = random.Random(4)
+    words = [*latin, *["".join(draw.choices(latin, k=draw.randrange(2, 9))) for _ in range(20_000)], "Größe", "L'ÉTÉ", "İstanbul"]
+    slow, encode = [], model._encode
+    model._encode = lambda texts: slow.extend(texts) or encode(texts)
+    ids, ends = model.ids(words)
+    expected = public.encode_batch(words, add_special_tokens=False)
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == [e.ids for e in expected]
+    assert not [piece for piece in slow if piece.isprintable() and "<|" not in piece]
+
+
 @needs_tokenizers
 def test_pipeline_decodes_its_token_ids(spark, docs):
     texts = _texts()
